@@ -1,0 +1,21 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables of the shop (category translations, one weather row per day,
+# holiday dates) hold at most a few thousand rows.  The check below enforces the
+# bound at run time; a larger side falls back to a shuffle join chosen by Spark.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows, so the check itself is cheap
+    and stays bounded however large the input turns out to be.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,53 @@
+-- The order fact table, stated in plain SQL over the landed shop tables.
+WITH p AS (SELECT DISTINCT * FROM purchases),
+pay AS (
+  SELECT * FROM (SELECT DISTINCT * FROM purchase_payments)
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY payment_sequential) = 1),
+line AS (
+  SELECT * FROM (SELECT DISTINCT * FROM purchase_lines)
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_item_id) = 1),
+tr AS (
+  SELECT DISTINCT product_category_name, product_category_name_english,
+    CASE
+      WHEN product_category_name_english IN ('art', 'arts_and_craftmanship', 'cds_dvds_musicals', 'dvds_blu_ray', 'flowers') THEN 'arts'
+      WHEN product_category_name_english IN ('auto') THEN 'auto'
+      WHEN product_category_name_english IN ('books_general_interest', 'books_imported', 'books_technical') THEN 'books'
+      WHEN product_category_name_english IN ('construction_tools_construction', 'construction_tools_garden', 'construction_tools_lights', 'construction_tools_safety', 'construction_tools_tools', 'garden_tools', 'home_construction') THEN 'construction'
+      WHEN product_category_name_english IN ('air_conditioning', 'audio', 'cine_photo', 'computers', 'computers_accessories', 'consoles_games', 'electronics', 'home_appliances', 'small_appliances', 'small_appliances_home_oven_and_coffee', 'tablets_printing_image') THEN 'electronics'
+      WHEN product_category_name_english IN ('fashio_female_clothing', 'fashion_bags_accessories', 'fashion_childrens_clothes', 'fashion_male_clothing', 'fashion_shoes', 'fashion_sport', 'fashion_underwear_beach') THEN 'fashion'
+      WHEN product_category_name_english IN ('drinks', 'food', 'food_drink', 'la_cuisine') THEN 'food'
+      WHEN product_category_name_english IN ('bed_bath_table', 'furniture_bedroom', 'furniture_decor', 'furniture_mattress_and_upholstery', 'kitchen_dining_laundry_garden_furniture', 'office_furniture') THEN 'furniture'
+      WHEN product_category_name_english IN ('health_beauty', 'perfumery') THEN 'health'
+      WHEN product_category_name_english IN ('home_appliances_2', 'home_comfort', 'home_comfort_2', 'housewares') THEN 'homeware'
+      WHEN product_category_name_english IN ('music', 'musical_instruments') THEN 'music'
+      ELSE 'other' END AS category_combined
+  FROM category_names),
+joined AS (
+  SELECT p.order_id, p.customer_id, p.order_status, p.order_purchase_timestamp, p.order_approved_at,
+         p.order_delivered_carrier_date, p.order_delivered_customer_date, p.order_estimated_delivery_date,
+         pay.payment_sequential, pay.payment_type, pay.payment_installments, pay.payment_value,
+         line.order_item_id, line.product_id, line.seller_id, line.shipping_limit_date, line.price,
+         line.freight_value, pr.product_category_name, pr.product_name_lenght, pr.product_description_lenght,
+         pr.product_photos_qty, pr.product_weight_g, pr.product_length_cm, pr.product_height_cm,
+         pr.product_width_cm, tr.product_category_name_english, tr.category_combined
+  FROM p
+  LEFT JOIN pay ON pay.order_id = p.order_id
+  LEFT JOIN line ON line.order_id = p.order_id
+  LEFT JOIN products pr ON pr.product_id = line.product_id
+  LEFT JOIN tr ON tr.product_category_name = pr.product_category_name),
+complete AS (SELECT * FROM joined WHERE COLUMNS(*) IS NOT NULL),
+wdays AS (
+  SELECT r.fetched_at, unnest(from_json(json_extract(r.body, '$.locations."Vale Alto".values'),
+         '[{"datetimeStr":"VARCHAR","temp":"DOUBLE","cloudcover":"DOUBLE","precip":"DOUBLE"}]'), recursive := true)
+  FROM api_responses r WHERE r.source = 'weather' AND r.status = 200),
+weather AS (
+  SELECT CAST(substr(datetimeStr, 1, 10) AS DATE) AS date, temp, cloudcover, precip
+  FROM wdays
+  QUALIFY row_number() OVER (PARTITION BY CAST(substr(datetimeStr, 1, 10) AS DATE)
+                             ORDER BY fetched_at DESC, temp DESC NULLS LAST, cloudcover DESC NULLS LAST, precip DESC NULLS LAST) = 1),
+hol AS (SELECT DISTINCT TRY_CAST(strptime("Date", '%Y-%m-%d') AS DATE) AS date FROM holiday_calendar)
+SELECT c.order_id, c.customer_id, c.order_purchase_timestamp, c.price, c.payment_value, c.category_combined,
+       CASE WHEN c.payment_value < c.price THEN 1 ELSE 0 END AS promotion_flag,
+       CAST(c.order_purchase_timestamp AS DATE) AS date, w.temp, w.cloudcover, w.precip,
+       (CAST(c.order_purchase_timestamp AS DATE) IN (SELECT date FROM hol WHERE date IS NOT NULL)) AS is_holiday
+FROM complete c LEFT JOIN weather w ON w.date = CAST(c.order_purchase_timestamp AS DATE)
