@@ -46,7 +46,7 @@ def category_first_seen(panel: DataFrame) -> DataFrame:
 def top_categories(panel: DataFrame, n: int = 12) -> DataFrame:
     """Panel rows of the first ``n`` categories by first appearance."""
     keep = category_first_seen(panel).where(F.col("rank") <= n).select(KEY)
-    return panel.join(bounded_broadcast(keep), KEY, "left_semi")
+    return panel.join(bounded_broadcast(keep), KEY, "left_semi").select(*panel.columns)
 
 
 def scaled_panel(panel: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
--- The order fact table, stated in plain SQL over the landed shop tables.
-WITH p AS (SELECT DISTINCT * FROM purchases),
+-- Views of the fact build in plain SQL over the landed shop tables; each query statement builds on them.
+p AS (SELECT DISTINCT * FROM purchases),
 pay AS (
   SELECT * FROM (SELECT DISTINCT * FROM purchase_payments)
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY payment_sequential) = 1),
@@ -45,9 +45,59 @@ weather AS (
   FROM wdays
   QUALIFY row_number() OVER (PARTITION BY CAST(substr(datetimeStr, 1, 10) AS DATE)
                              ORDER BY fetched_at DESC, temp DESC NULLS LAST, cloudcover DESC NULLS LAST, precip DESC NULLS LAST) = 1),
-hol AS (SELECT DISTINCT TRY_CAST(strptime("Date", '%Y-%m-%d') AS DATE) AS date FROM holiday_calendar)
+hol AS (SELECT DISTINCT TRY_CAST(strptime("Date", '%Y-%m-%d') AS DATE) AS date FROM holiday_calendar),
+order_facts AS (
 SELECT c.order_id, c.customer_id, c.order_purchase_timestamp, c.price, c.payment_value, c.category_combined,
        CASE WHEN c.payment_value < c.price THEN 1 ELSE 0 END AS promotion_flag,
        CAST(c.order_purchase_timestamp AS DATE) AS date, w.temp, w.cloudcover, w.precip,
        (CAST(c.order_purchase_timestamp AS DATE) IN (SELECT date FROM hol WHERE date IS NOT NULL)) AS is_holiday
-FROM complete c LEFT JOIN weather w ON w.date = CAST(c.order_purchase_timestamp AS DATE)
+FROM complete c LEFT JOIN weather w ON w.date = CAST(c.order_purchase_timestamp AS DATE))
+, weekly AS (
+  SELECT date + CAST((7 - isodow(date)) % 7 AS INTEGER) AS week_end, payment_value, category_combined, order_id
+  FROM order_facts),
+weekly_sums AS (SELECT week_end, SUM(payment_value) AS v FROM weekly GROUP BY week_end),
+weekly_revenue AS (
+  SELECT s.week_end, CAST(COALESCE(a.v, 0) AS DOUBLE) AS payment_value
+  FROM (SELECT CAST(unnest(generate_series(CAST(MIN(week_end) AS TIMESTAMP), CAST(MAX(week_end) AS TIMESTAMP),
+                                           INTERVAL 7 DAY)) AS DATE) AS week_end FROM weekly_sums) s
+  LEFT JOIN weekly_sums a USING (week_end)),
+weekly_split AS (
+  SELECT week_end, position, CASE WHEN position <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split,
+         payment_value, log_payment_value
+  FROM (SELECT week_end, payment_value, ln(payment_value) AS log_payment_value,
+               CAST(row_number() OVER (ORDER BY week_end) AS INTEGER) AS position, count(*) OVER () AS n
+        FROM weekly_revenue WHERE week_end >= DATE '2017-01-01' AND payment_value > 0)),
+weekly_means AS (
+  SELECT avg(payment_value) FILTER (WHERE split = 'train') AS raw,
+         exp(avg(log_payment_value) FILTER (WHERE split = 'train')) AS log
+  FROM weekly_split),
+weekly_test AS (
+  SELECT week_end, CAST(row_number() OVER (ORDER BY week_end) AS INTEGER) AS step, payment_value AS actual
+  FROM weekly_split WHERE split = 'test'),
+daily_panel AS (
+  SELECT date, category_combined, CAST(SUM(payment_value) AS DOUBLE) AS payment_value,
+         arg_min(is_holiday, order_id) AS is_holiday, arg_min(promotion_flag, order_id) AS promotion_flag,
+         arg_min(temp, order_id) AS temp, arg_min(cloudcover, order_id) AS cloudcover,
+         arg_min(precip, order_id) AS precip
+  FROM order_facts WHERE temp IS NOT NULL AND cloudcover IS NOT NULL AND precip IS NOT NULL
+  GROUP BY date, category_combined),
+first_seen AS (
+  SELECT category_combined, first_seen,
+         CAST(row_number() OVER (ORDER BY first_seen, category_combined) AS INTEGER) AS rank
+  FROM (SELECT category_combined, MIN(date) AS first_seen FROM daily_panel GROUP BY category_combined)),
+top_panel AS (
+  SELECT * FROM daily_panel WHERE category_combined IN (SELECT category_combined FROM first_seen WHERE rank <= 12)),
+scaled AS (
+  SELECT *, CASE WHEN hi = lo THEN 0.0 ELSE (payment_value - lo) / (hi - lo) END AS sales_scaled,
+         [CAST(CAST(is_holiday AS INTEGER) AS DOUBLE), CAST(promotion_flag AS DOUBLE), temp, cloudcover, precip] AS features
+  FROM (SELECT *, MIN(payment_value) OVER (PARTITION BY category_combined) AS lo,
+               MAX(payment_value) OVER (PARTITION BY category_combined) AS hi FROM top_panel)),
+samples AS (
+  SELECT category_combined, date, x, sales_scaled AS y, lo, hi FROM (
+    SELECT *, list(features) OVER (PARTITION BY category_combined ORDER BY date
+                                   ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS x FROM scaled)
+  WHERE len(x) = 30),
+sample_split AS (
+  SELECT *, CASE WHEN sample_position <= floor(0.8 * m) THEN 'train' ELSE 'test' END AS split
+  FROM (SELECT *, CAST(row_number() OVER (PARTITION BY category_combined ORDER BY date) AS INTEGER) AS sample_position,
+               count(*) OVER (PARTITION BY category_combined) AS m FROM samples))
