@@ -262,3 +262,46 @@ def approx_weekly_distinct_customers(spark: SparkSession, folder: str) -> DataFr
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.order_value_quantiles(_facts(spark, folder))
+
+
+# ---- diagnostics ---------------------------------------------------------
+
+def _weekly_from_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly.from_cutoff(weekly.weekly_revenue(_facts(spark, folder)))
+
+
+def adf_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import diagnostics
+    return diagnostics.adf_test(_weekly_from_cutoff(spark, folder), [])
+
+
+def acf_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import diagnostics
+    return diagnostics.acf_table(_weekly_from_cutoff(spark, folder), [])
+
+
+def pacf_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import diagnostics
+    return diagnostics.pacf_table(_weekly_from_cutoff(spark, folder), [])
+
+
+def kpss_differencing_order(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import diagnostics
+    return diagnostics.kpss_order(_weekly_from_cutoff(spark, folder), [])
+
+
+def seasonal_differencing_order(spark: SparkSession, folder: str) -> DataFrame:
+    """OCSB seasonal differencing order (period 12 weeks) of the raw and log training series."""
+    from .plans import diagnostics
+    split = weekly.weekly_split(_facts(spark, folder)).where(F.col("split") == "train")
+    long = split.select("week_end", F.explode(F.array(
+        F.struct(F.lit("raw").alias("transform"), F.col("payment_value").alias("y")),
+        F.struct(F.lit("log").alias("transform"), F.col("log_payment_value").alias("y")))).alias("s")) \
+        .select("week_end", "s.transform", "s.y")
+    return diagnostics.seasonal_order(long, ["transform"], 12, y="y")
+
+
+def diagnostics_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import diagnostics
+    series = weekly.from_cutoff(weekly.weekly_revenue(_facts(spark, folder), ["category_combined"]))
+    return diagnostics.diagnostics(series, ["category_combined"])
