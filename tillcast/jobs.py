@@ -305,3 +305,41 @@ def diagnostics_by_category(spark: SparkSession, folder: str) -> DataFrame:
     from .plans import diagnostics
     series = weekly.from_cutoff(weekly.weekly_revenue(_facts(spark, folder), ["category_combined"]))
     return diagnostics.diagnostics(series, ["category_combined"])
+
+
+# ---- streaming -----------------------------------------------------------
+# Each job runs its stream until it has caught up with the landed files, with
+# checkpoint and output in a fresh folder under the session's shared folder,
+# and returns the resulting table.
+
+def stream_dedup_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    from .session import new_work_path
+    from .sources.tables import SCHEMAS
+    from .streaming import streams
+    run = new_work_path(spark, "dedup-purchases")
+    streams.dedup_purchases(spark, folder, f"{run}/table", f"{run}/checkpoint")
+    return spark.read.schema(SCHEMAS["purchases"]).parquet(f"{run}/table")
+
+
+def stream_order_facts_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from .session import new_work_path
+    from .streaming import streams
+    run = new_work_path(spark, "facts-upsert")
+    streams.upsert_order_facts(spark, folder, folder, f"{run}/table", f"{run}/checkpoint", f"{run}/static")
+    return streams.read_order_facts(spark, f"{run}/table")
+
+
+def stream_weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from .session import new_work_path
+    from .streaming import streams
+    run = new_work_path(spark, "weekly-stream")
+    streams.weekly_revenue_stream(spark, folder, folder, f"{run}/table", f"{run}/checkpoint", f"{run}/static")
+    return streams.read_weekly_revenue(spark, f"{run}/table")
+
+
+def stream_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from .session import new_work_path
+    from .streaming import streams
+    run = new_work_path(spark, "responses-stream")
+    streams.ingest_responses(spark, folder, f"{run}/tables", f"{run}/checkpoint")
+    return streams.read_weather(spark, f"{run}/tables")

@@ -70,17 +70,17 @@ def orders_with_first_payment(purchases: DataFrame, payments: DataFrame) -> Data
     return distinct_purchases(purchases).join(first_payment_per_order(payments), "order_id", "left")
 
 
-def joined_orders(t: dict[str, DataFrame]) -> DataFrame:
-    """Every purchase with its first payment and first item, product and translation.
-
-    All columns of every input are kept (join keys once), in the order:
-    purchase, payment, line, product, translation, group.
-    """
-    purchases = distinct_purchases(t["purchases"])
+def order_parts(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The per-order pieces joined to each purchase: first payment and first item (with product)."""
     pay = first_payment_per_order(t["purchase_payments"])
     item = first_item_per_order(t["purchase_lines"], t["products"], t["category_names"])
-    line_cols = [c for c in t["purchase_lines"].columns if c != "order_id"]
-    prod_cols = [c for c in t["products"].columns if c not in ("product_id",)]
+    return pay, item
+
+
+def join_parts(purchases: DataFrame, pay: DataFrame, item: DataFrame, line_cols: list[str],
+               prod_cols: list[str]) -> DataFrame:
+    """Distinct purchases left-joined to their first payment and first item, columns in input order."""
+    purchases = distinct_purchases(purchases)
     tr_cols = ["product_category_name_english", "category_combined"]
     ordered = ([F.col(c) for c in purchases.columns]
                + [F.col(c) for c in pay.columns if c != "order_id"]
@@ -91,6 +91,22 @@ def joined_orders(t: dict[str, DataFrame]) -> DataFrame:
     return joined.select(*ordered)
 
 
+def part_columns(t: dict[str, DataFrame]) -> tuple[list[str], list[str]]:
+    line_cols = [c for c in t["purchase_lines"].columns if c != "order_id"]
+    prod_cols = [c for c in t["products"].columns if c != "product_id"]
+    return line_cols, prod_cols
+
+
+def joined_orders(t: dict[str, DataFrame]) -> DataFrame:
+    """Every purchase with its first payment and first item, product and translation.
+
+    All columns of every input are kept (join keys once), in the order:
+    purchase, payment, line, product, translation, group.
+    """
+    pay, item = order_parts(t)
+    return join_parts(t["purchases"], pay, item, *part_columns(t))
+
+
 def complete_orders(joined: DataFrame) -> DataFrame:
     """Drop orders with a null in any joined column (missing payment or item included)."""
     cond = F.lit(True)
