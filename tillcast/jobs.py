@@ -343,3 +343,71 @@ def stream_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = new_work_path(spark, "responses-stream")
     streams.ingest_responses(spark, folder, f"{run}/tables", f"{run}/checkpoint")
     return streams.read_weather(spark, f"{run}/tables")
+
+
+# ---- ARIMA ---------------------------------------------------------------
+
+def _nonseasonal(series: DataFrame, transform: str) -> DataFrame:
+    from .plans import arima
+    long = series.select(F.lit(transform).alias("transform"), "week_end", F.col(
+        "log_payment_value" if transform == "log" else "payment_value").alias("y"))
+    return arima.fit_models(long, ["transform"], seasonal=False, m=1)
+
+
+def auto_arima_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Stepwise non-seasonal order search on raw weekly revenue from the cutoff (zero weeks kept)."""
+    return _nonseasonal(_weekly_from_cutoff(spark, folder), "raw").drop("history", "resid")
+
+
+def auto_arima_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The same search on the log of positive weekly revenue from the cutoff."""
+    return _nonseasonal(weekly.log_series(_weekly_from_cutoff(spark, folder)), "log").drop("history", "resid")
+
+
+def _seasonal_models(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import arima
+    split = weekly.weekly_split(_facts(spark, folder))
+    long = arima.transform_long(split, []).where(F.col("split") == "train")
+    return arima.fit_models(long, ["transform"], seasonal=True, m=12)
+
+
+def seasonal_arima_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal (period 12 weeks) stepwise fits on the training weeks of raw and log revenue."""
+    return _seasonal_models(spark, folder).drop("trace")
+
+
+def arima_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import arima
+    return arima.summary(_seasonal_models(spark, folder), ["transform"])
+
+
+def arima_search_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates tried by the non-seasonal (raw, log) and seasonal (raw, log) searches."""
+    from .plans import arima
+    base = _weekly_from_cutoff(spark, folder)
+    nonseas = _nonseasonal(base, "raw").unionByName(_nonseasonal(weekly.log_series(base), "log"))
+    parts = [nonseas.withColumn("search", F.lit("non_seasonal")),
+             _seasonal_models(spark, folder).withColumn("search", F.lit("seasonal"))]
+    models = parts[0].unionByName(parts[1])
+    return arima.search_trace(models, ["search", "transform"])
+
+
+def arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out forecasts of the seasonal raw and log models with 95% bounds, on the revenue scale."""
+    from .plans import arima
+    split = weekly.weekly_split(_facts(spark, folder))
+    _, aligned, _ = arima.backtest(split, [])
+    return aligned.select("transform", "step", "week_end", "actual", "forecast", "lower", "upper")
+
+
+def weekly_arima_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import arima
+    _, _, errors = arima.backtest(weekly.weekly_split(_facts(spark, folder)), [])
+    return errors
+
+
+def category_weekly_arima_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import arima
+    split = weekly.weekly_split(_facts(spark, folder), ["category_combined"])
+    _, _, errors = arima.backtest(split, ["category_combined"])
+    return errors
