@@ -411,3 +411,48 @@ def category_weekly_arima_backtest(spark: SparkSession, folder: str) -> DataFram
     split = weekly.weekly_split(_facts(spark, folder), ["category_combined"])
     _, _, errors = arima.backtest(split, ["category_combined"])
     return errors
+
+
+# ---- LSTM ----------------------------------------------------------------
+
+def lstm_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import lstm
+    return lstm.candidates(_top_panel(spark, folder), 10, 42).drop("candidate")
+
+
+def fit_lstm(spark: SparkSession, folder: str) -> DataFrame:
+    """One network per category with the default setting (50 units, dropout 0.2, batch 32, 10 epochs)."""
+    from .plans import lstm
+    from .session import shared_dir
+    shared_dir(spark)
+    labelled = lstm.labelled_panel(_top_panel(spark, folder)).checkpoint(eager=True)
+    params = labelled.select("category_combined").distinct().select(
+        "category_combined", *[F.lit(v).alias(k) for k, v in lstm.DEFAULT_PARAMS.items()])
+    return lstm.fit_models(labelled, params)
+
+
+def tune_lstm(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean three-fold R^2 of every candidate per category, the winner marked, with the refit's status."""
+    from .plans import lstm
+    _, scores, models = lstm.tune(_top_panel(spark, folder))
+    mean = scores.groupBy("category_combined", "candidate").agg(
+        F.avg("r2").alias("cv_score"), F.count("r2").cast("int").alias("n_folds"))
+    cands = lstm.candidates(_top_panel(spark, folder))
+    best = models.select("category_combined", *lstm.PARAM_COLS, F.lit(True).alias("is_best"),
+                         F.col("status").alias("refit_status"), F.col("train_loss").alias("refit_loss"))
+    out = mean.join(cands, ["category_combined", "candidate"]).join(
+        best, ["category_combined", *lstm.PARAM_COLS], "left")
+    return out.select("category_combined", *lstm.PARAM_COLS, "cv_score", "n_folds",
+                      F.coalesce("is_best", F.lit(False)).alias("is_best"), "refit_status", "refit_loss")
+
+
+def lstm_predict(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import lstm
+    labelled, _, models = lstm.tune(_top_panel(spark, folder))
+    return lstm.predict(labelled, models)
+
+
+def category_lstm_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import lstm
+    _, rep = lstm.backtest(_top_panel(spark, folder))
+    return rep
