@@ -15,8 +15,15 @@ from .sources import responses as rs
 from .sources.tables import load_shop_tables
 
 
+_OPENED: dict = {}
+
+
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return load_shop_tables(spark, folder)
+    """The shop tables of ``folder``, opened once per session (opening reads only file footers)."""
+    key = (id(spark), folder)
+    if key not in _OPENED:
+        _OPENED[key] = load_shop_tables(spark, folder)
+    return _OPENED[key]
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
