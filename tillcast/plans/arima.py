@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
 from ..functions import arima as core
 from ..operators.metrics import forecast_errors
 from ..operators.windows import position
@@ -82,6 +83,7 @@ def fit_models(series: DataFrame, keys: list[str], ts: str = "week_end", y: str
                     v.tolist(), [float(x) for x in best.resid], tr]
         return pd.DataFrame([row], columns=names)
 
+    ship_package(series.sparkSession)
     n = partitions or max(series.sparkSession.sparkContext.defaultParallelism, 1)
     src = series.select(*keys, ts, y).repartition(n, *keys)
     return src.groupBy(*keys).applyInPandas(run, schema)
@@ -135,6 +137,7 @@ def forecast(models: DataFrame, horizons: DataFrame, keys: list[str], exp_keys:
                     out.append([rd[k] for k in keys] + [s + 1, float(mean[s]), float(lo[s]), float(hi[s])])
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
+    ship_package(models.sparkSession)
     fc = joined.select(*keys, "p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q", "m", "intercept",
                        "history", "coef", "resid", "sigma2", "h").mapInPandas(run, schema)
     if exp_keys and "transform" in keys:

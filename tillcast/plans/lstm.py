@@ -25,12 +25,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import lstm as net
 from ..operators.metrics import MAPE_EPS
-from ..operators.windows import minmax_inverse
-from ..session import shared_dir
+from ..session import shared_dir, ship_package
 from .daily import KEY, STEPS, feature_vector, scaled_panel
 
 # Hyper-parameter grid of the search: 3 x 3 x 2 x 2 = 36 settings.
@@ -96,6 +94,7 @@ def cv_scores(labelled: DataFrame, cands: DataFrame, k: int = 3, seed: int = 42,
     tasks = cands.select("*", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("held_out"))
     tasks = tasks.withColumn("seed", _hash_int(F.lit(seed), F.col(KEY), F.col("candidate"), F.col("held_out")))
     rows = labelled.join(tasks, KEY, "inner")
+    ship_package(labelled.sparkSession)
     group = [KEY, "candidate", "held_out"]
     n = partitions or max(labelled.sparkSession.sparkContext.defaultParallelism, 1)
 
@@ -135,6 +134,7 @@ def fit_models(labelled: DataFrame, params: DataFrame, seed: int = 42, steps: in
     p = params if "cv_score" in params.columns else params.withColumn("cv_score", F.lit(None).cast("double"))
     p = p.select(KEY, *PARAM_COLS, "cv_score").withColumn("seed", _hash_int(F.lit(seed), F.col(KEY)))
     rows = labelled.join(p, KEY, "inner")
+    ship_package(labelled.sparkSession)
     n = partitions or max(labelled.sparkSession.sparkContext.defaultParallelism, 1)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -171,6 +171,7 @@ def predict(labelled: DataFrame, models: DataFrame, steps: int = STEPS) -> DataF
         return pd.DataFrame({KEY: mrow[KEY], "date": tail["date"].to_numpy()[te],
                              "actual": back(y[te]), "prediction": back(pred)})
 
+    ship_package(labelled.sparkSession)
     return labelled.groupBy(KEY).cogroup(models.groupBy(KEY)).applyInPandas(run, PRED_SCHEMA)
 
 
