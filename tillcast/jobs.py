@@ -151,9 +151,8 @@ def weekly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _facts_with_first_item(spark: SparkSession, folder: str, col: str) -> DataFrame:
-    t = _tables(spark, folder)
-    firsts = fx.first_line_per_order(t["purchase_lines"]).select("order_id", col)
-    return fx.build_order_facts(t).join(firsts, "order_id", "inner")
+    """Facts carrying a column of the order's first item, from the same pass over the lines."""
+    return fx.build_order_facts(_tables(spark, folder), carry=(col,))
 
 
 def weekly_revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:

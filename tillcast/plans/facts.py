@@ -132,20 +132,27 @@ def enrich_weather(df: DataFrame, weather: DataFrame, date_col: str = "date") ->
     return df.join(w, date_col, "left")
 
 
-def facts_from_complete(complete: DataFrame, weather: DataFrame, holiday_calendar: DataFrame) -> DataFrame:
+def facts_from_complete(complete: DataFrame, weather: DataFrame, holiday_calendar: DataFrame,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
+    """Fact columns of complete joined orders, plus any ``carry`` columns of the joined table."""
     base = complete.select(
         "order_id", "customer_id", "order_purchase_timestamp", "price", "payment_value",
         "category_combined",
         F.when(F.col("payment_value") < F.col("price"), 1).otherwise(0).alias("promotion_flag"),
-        F.to_date("order_purchase_timestamp").alias("date"))
+        F.to_date("order_purchase_timestamp").alias("date"), *carry)
     out = flag_holidays(enrich_weather(base, weather), holiday_calendar)
-    return out.select(*FACT_COLUMNS)
+    return out.select(*FACT_COLUMNS, *carry)
 
 
-def build_order_facts(t: dict[str, DataFrame], location: str | None = None) -> DataFrame:
-    """The enriched fact table from the landed shop tables (see module docstring)."""
-    weather = weather_from_responses(t["api_responses"], *( [location] if location else []))
-    return facts_from_complete(complete_orders(joined_orders(t)), weather, t["holiday_calendar"])
+def build_order_facts(t: dict[str, DataFrame], location: str | None = None,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
+    """The enriched fact table from the landed shop tables (see module docstring).
+
+    ``carry`` keeps further columns of the joined order (such as the first
+    item's ``product_id`` or ``seller_id``) without a second pass over the lines.
+    """
+    weather = weather_from_responses(t["api_responses"], *([location] if location else []))
+    return facts_from_complete(complete_orders(joined_orders(t)), weather, t["holiday_calendar"], carry)
 
 
 def order_stage_counts(t: dict[str, DataFrame]) -> DataFrame:
