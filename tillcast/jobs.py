@@ -462,3 +462,37 @@ def category_lstm_backtest(spark: SparkSession, folder: str) -> DataFrame:
     from .plans import lstm
     _, rep = lstm.backtest(_top_panel(spark, folder))
     return rep
+
+
+# ---- further reports -----------------------------------------------------
+
+def arima_interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of hold-out weeks whose actual revenue falls inside the seasonal model's 95% interval.
+
+    A well-calibrated interval covers about 95% of weeks; much less means the
+    model is over-confident, which matters more than point error when the
+    forecast drives stock decisions.
+    """
+    from .plans import arima
+    _, aligned, _ = arima.backtest(weekly.weekly_split(_facts(spark, folder)), [])
+    inside = (F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))
+    return aligned.groupBy("transform").agg(
+        F.count(F.lit(1)).cast("int").alias("n_test"),
+        F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(F.col("upper") - F.col("lower")).alias("mean_width"))
+
+
+def weekly_promotion_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week: orders, share of orders paid below their first item's price, and that share of revenue.
+
+    The promotion flag is one of the neural model's covariates; this shows how
+    often it fires and how much revenue it touches, week by week.
+    """
+    from .operators.series import week_end
+    facts = _facts(spark, folder)
+    promo = F.col("promotion_flag") == 1
+    return facts.groupBy(week_end("date").alias("week_end")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_orders"),
+        F.avg(promo.cast("double")).alias("promotion_share"),
+        (F.sum(F.when(promo, F.col("payment_value")).otherwise(0)) / F.sum("payment_value")).cast("double")
+        .alias("promotion_revenue_share"))
