@@ -4,7 +4,12 @@ Architecture: LSTM (sigmoid gates, tanh cell, Keras gate order i, f, c, o) ->
 dropout on the last hidden state -> one linear output; mean squared error
 loss, Adam updates, mini-batches reshuffled every epoch.  Input weights start
 Glorot-uniform, recurrent weights orthogonal, the forget-gate bias at 1.
-Everything is seeded, so a fit is repeatable.
+Training runs in float32, as Keras does.  Everything is seeded, so a fit is
+repeatable.
+
+The time loop does only the recurrent work (``h @ U`` forward, ``dz @ U.T``
+backward); the input projection of all steps and the weight gradients are
+single matrix products over the whole mini-batch.
 """
 
 from __future__ import annotations
@@ -12,10 +17,11 @@ from __future__ import annotations
 import numpy as np
 
 ADAM_B1, ADAM_B2, ADAM_EPS = 0.9, 0.999, 1e-7
+PARAM_ORDER = ("W", "U", "b", "w", "c")
 
 
-def _sigmoid(x):
-    return 1.0 / (1.0 + np.exp(-np.clip(x, -60, 60)))
+def _shapes(n_features: int, units: int) -> dict:
+    return {"W": (n_features, 4 * units), "U": (units, 4 * units), "b": (4 * units,), "w": (units, 1), "c": (1,)}
 
 
 def init_params(n_features: int, units: int, rng: np.random.Generator) -> dict:
@@ -31,50 +37,75 @@ def init_params(n_features: int, units: int, rng: np.random.Generator) -> dict:
     return {"W": W, "U": U, "b": b, "w": rng.uniform(-lim_d, lim_d, size=(units, 1)), "c": np.zeros(1)}
 
 
+def _gate_affine(units: int, dtype):
+    """sigmoid(z) = 0.5 * tanh(z / 2) + 0.5, so all four gates come from one tanh call."""
+    half = np.full(4 * units, 0.5, dtype=dtype)
+    half[2 * units:3 * units] = 1.0
+    off = np.full(4 * units, 0.5, dtype=dtype)
+    off[2 * units:3 * units] = 0.0
+    return half, off
+
+
 def forward(p: dict, X: np.ndarray, mask: np.ndarray | None = None, keep: bool = False):
-    B, T, _ = X.shape
+    B, T, F = X.shape
     u = p["U"].shape[0]
-    h = np.zeros((B, u)); c = np.zeros((B, u))
-    cache = []
+    dt = p["U"].dtype
+    XW = (X.reshape(B * T, F).astype(dt, copy=False) @ p["W"]).reshape(B, T, 4 * u) + p["b"]
+    half, off = _gate_affine(u, dt)
+    H = np.zeros((T + 1, B, u), dtype=dt)
+    C = np.zeros((T + 1, B, u), dtype=dt)
+    G = np.empty((T, B, 4 * u), dtype=dt) if keep else None
+    TC = np.empty((T, B, u), dtype=dt) if keep else None
     for t in range(T):
-        z = X[:, t] @ p["W"] + h @ p["U"] + p["b"]
-        i, f = _sigmoid(z[:, :u]), _sigmoid(z[:, u:2 * u])
-        g, o = np.tanh(z[:, 2 * u:3 * u]), _sigmoid(z[:, 3 * u:])
-        c_prev, h_prev = c, h
-        c = f * c + i * g
-        tc = np.tanh(c)
-        h = o * tc
+        z = XW[:, t] + H[t] @ p["U"]
+        a = np.tanh(z * half)
+        a *= half
+        a += off
+        i, f, g, o = a[:, :u], a[:, u:2 * u], a[:, 2 * u:3 * u], a[:, 3 * u:]
+        C[t + 1] = f * C[t] + i * g
+        tc = np.tanh(C[t + 1])
+        H[t + 1] = o * tc
         if keep:
-            cache.append((X[:, t], h_prev, c_prev, i, f, g, o, tc))
+            G[t] = a
+            TC[t] = tc
+    h = H[T]
     hd = h * mask if mask is not None else h
     yhat = hd @ p["w"] + p["c"]
-    return yhat[:, 0], (cache, h, hd)
+    return yhat[:, 0], (H, C, G, TC, hd)
 
 
 def loss_and_grads(p: dict, X: np.ndarray, y: np.ndarray, mask: np.ndarray | None = None):
-    yhat, (cache, h, hd) = forward(p, X, mask, keep=True)
-    B = len(y)
+    yhat, (H, C, G, TC, hd) = forward(p, X, mask, keep=True)
+    B, T, F = X.shape
+    u = p["U"].shape[0]
     err = yhat - y
-    loss = float(np.mean(err ** 2))
-    dy = (2.0 / B) * err[:, None]
-    g = {k: np.zeros_like(v) for k, v in p.items()}
-    g["w"] = hd.T @ dy
-    g["c"] = dy.sum(0)
+    loss = float(np.mean(err.astype(np.float64) ** 2))
+    dy = ((2.0 / B) * err[:, None]).astype(p["w"].dtype, copy=False)
+    g = {"w": hd.T @ dy, "c": dy.sum(0)}
     dh = dy @ p["w"].T
     if mask is not None:
         dh = dh * mask
-    u = p["U"].shape[0]
-    dc_next = np.zeros_like(h)
-    for xt, h_prev, c_prev, i, f, gg, o, tc in reversed(cache):
-        do = dh * tc
-        dc = dc_next + dh * o * (1 - tc ** 2)
-        di, dg, df = dc * gg, dc * i, dc * c_prev
-        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - gg ** 2), do * o * (1 - o)], axis=1)
-        g["W"] += xt.T @ dz
-        g["U"] += h_prev.T @ dz
-        g["b"] += dz.sum(0)
+    # derivative of each activated gate with respect to its pre-activation
+    D = G * (1 - G)
+    D[:, :, 2 * u:3 * u] = 1 - G[:, :, 2 * u:3 * u] ** 2
+    dZ = np.empty_like(G)
+    dc_next = np.zeros((B, u), dtype=G.dtype)
+    for t in range(T - 1, -1, -1):
+        a, tc = G[t], TC[t]
+        i, f, gg, o = a[:, :u], a[:, u:2 * u], a[:, 2 * u:3 * u], a[:, 3 * u:]
+        dc = dc_next + dh * o * (1 - tc * tc)
+        dz = dZ[t]
+        dz[:, :u] = dc * gg
+        dz[:, u:2 * u] = dc * C[t]
+        dz[:, 2 * u:3 * u] = dc * i
+        dz[:, 3 * u:] = dh * tc
+        dz *= D[t]
         dh = dz @ p["U"].T
         dc_next = dc * f
+    flat_dz = dZ.reshape(T * B, 4 * u)
+    g["W"] = X.transpose(1, 0, 2).reshape(T * B, F).astype(G.dtype, copy=False).T @ flat_dz
+    g["U"] = H[:T].reshape(T * B, u).T @ flat_dz
+    g["b"] = flat_dz.sum(0)
     return loss, g
 
 
@@ -82,9 +113,14 @@ def train(X: np.ndarray, y: np.ndarray, units: int = 50, dropout: float = 0.2, b
           epochs: int = 10, learning_rate: float = 0.001, seed: int = 0) -> tuple[dict, float]:
     """Fit on ``X[n, steps, features]``, ``y[n]``; returns parameters and the last epoch's mean loss."""
     rng = np.random.default_rng(seed)
-    p = init_params(X.shape[2], units, rng)
-    m = {k: np.zeros_like(v) for k, v in p.items()}
-    v = {k: np.zeros_like(v) for k, v in p.items()}
+    dt = np.float32
+    X = np.ascontiguousarray(X, dtype=dt)
+    y = np.asarray(y, dtype=dt)
+    init = init_params(X.shape[2], units, rng)
+    flat = np.concatenate([init[k].ravel() for k in PARAM_ORDER]).astype(dt)
+    p = unflatten_view(flat, X.shape[2], units)
+    m = np.zeros_like(flat)
+    v = np.zeros_like(flat)
     step, last = 0, float("nan")
     n = len(y)
     for _ in range(epochs):
@@ -92,22 +128,22 @@ def train(X: np.ndarray, y: np.ndarray, units: int = 50, dropout: float = 0.2, b
         total = 0.0
         for s in range(0, n, batch_size):
             idx = order[s:s + batch_size]
-            mask = (rng.random((len(idx), units)) >= dropout) / (1.0 - dropout) if dropout > 0 else None
+            mask = ((rng.random((len(idx), units)) >= dropout) / (1.0 - dropout)).astype(dt) if dropout > 0 else None
             loss, g = loss_and_grads(p, X[idx], y[idx], mask)
+            grad = np.concatenate([g[k].ravel() for k in PARAM_ORDER])
             total += loss * len(idx)
             step += 1
-            for k in p:
-                m[k] = ADAM_B1 * m[k] + (1 - ADAM_B1) * g[k]
-                v[k] = ADAM_B2 * v[k] + (1 - ADAM_B2) * g[k] ** 2
-                mh = m[k] / (1 - ADAM_B1 ** step)
-                vh = v[k] / (1 - ADAM_B2 ** step)
-                p[k] = p[k] - learning_rate * mh / (np.sqrt(vh) + ADAM_EPS)
+            m *= ADAM_B1
+            m += (1 - ADAM_B1) * grad
+            v *= ADAM_B2
+            v += (1 - ADAM_B2) * grad * grad
+            flat -= learning_rate * (m / (1 - ADAM_B1 ** step)) / (np.sqrt(v / (1 - ADAM_B2 ** step)) + ADAM_EPS)
         last = total / max(n, 1)
     return p, last
 
 
 def predict(p: dict, X: np.ndarray) -> np.ndarray:
-    return forward(p, X)[0] if len(X) else np.zeros(0)
+    return forward(p, X)[0].astype(np.float64) if len(X) else np.zeros(0)
 
 
 def r2(y: np.ndarray, yhat: np.ndarray) -> float:
@@ -117,20 +153,23 @@ def r2(y: np.ndarray, yhat: np.ndarray) -> float:
 
 
 def flatten(p: dict) -> list:
-    return np.concatenate([p[k].ravel() for k in ("W", "U", "b", "w", "c")]).tolist()
+    return np.concatenate([np.asarray(p[k], dtype=np.float64).ravel() for k in PARAM_ORDER]).tolist()
 
 
-def unflatten(flat, n_features: int, units: int) -> dict:
-    a = np.asarray(flat, dtype=float)
-    shapes = {"W": (n_features, 4 * units), "U": (units, 4 * units), "b": (4 * units,), "w": (units, 1), "c": (1,)}
+def unflatten_view(a: np.ndarray, n_features: int, units: int) -> dict:
+    """Parameter arrays as views into one flat vector (updating ``a`` updates them)."""
     out, i = {}, 0
-    for k, s in shapes.items():
+    for k, s in _shapes(n_features, units).items():
         size = int(np.prod(s))
         out[k] = a[i:i + size].reshape(s)
         i += size
     return out
 
 
+def unflatten(flat, n_features: int, units: int) -> dict:
+    return unflatten_view(np.asarray(flat, dtype=np.float32), n_features, units)
+
+
 def windows(features: np.ndarray, y: np.ndarray, steps: int):
     """Strided 30-step views: X[j] = features[j : j + steps], target y[j + steps]."""
     n = len(y)

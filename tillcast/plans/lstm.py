@@ -96,7 +96,9 @@ def cv_scores(labelled: DataFrame, cands: DataFrame, k: int = 3, seed: int = 42,
     rows = labelled.join(tasks, KEY, "inner")
     ship_package(labelled.sparkSession)
     group = [KEY, "candidate", "held_out"]
-    n = partitions or max(labelled.sparkSession.sparkContext.defaultParallelism, 1)
+    # Fits differ up to twentyfold in cost (units x epochs / batch size); one
+    # partition per fit lets the scheduler balance them across executors.
+    n = partitions or max(labelled.sparkSession.sparkContext.defaultParallelism, cands.count() * k, 1)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
