@@ -17,7 +17,7 @@ joins against stored tables instead of recomputing them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,9 +57,17 @@ def read_batches(spark: SparkSession, target: str, schema=None) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, key: list[str], order_cols: list[str]) -> DataFrame:
-    """Per key, the row with the greatest ``order_cols`` (merge-on-read resolution)."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order_cols])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Per key, the row with the greatest ``order_cols`` (merge-on-read resolution).
+
+    Written as ``max(struct(order_cols, rest))``: an aggregate that combines
+    map-side, so a key rewritten in many batches collapses to one row per
+    input partition before the shuffle instead of landing whole in one task.
+    Remaining columns break ties deterministically.
+    """
+    rest = [c for c in df.columns if c not in key and c not in order_cols]
+    packed = F.max(F.struct(*order_cols, *rest)).alias("_latest")
+    return df.groupBy(*key).agg(packed).select(
+        *key, *[F.col(f"_latest.{c}").alias(c) for c in [*order_cols, *rest]]).select(*df.columns)
 
 
 def compact(spark: SparkSession, target: str, key: list[str], out: str, order_cols=(BATCH,)) -> None:
