@@ -16,6 +16,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # stream state (seen order ids, open windows) grows with the data: keep it
+    # in RocksDB off the JVM heap, checkpointing only each batch's changes
+    "spark.sql.streaming.stateStore.providerClassName":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # model fits run one per task; keep each Python worker's BLAS single-threaded
     "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
     "spark.executorEnv.OMP_NUM_THREADS": "1",
