@@ -8,6 +8,8 @@ across tasks, so it is off unless a table needs it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,13 +47,20 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def csv_catalog(spark: SparkSession, folder: str, prefix: str = "",
-                schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
-    """Every CSV file of a landing folder as a lazily read table, keyed by its name."""
+                schemas: dict[str, T.StructType] | None = None,
+                multi_line: bool | Iterable[str] = False) -> dict[str, DataFrame]:
+    """Every CSV file of a landing folder as a lazily read table, keyed by its name.
+
+    Files are read splittably (many tasks per large file) unless ``multi_line``
+    is true or names the table: only tables whose quoted fields may hold line
+    breaks should pay for whole-file parsing.
+    """
     schemas = schemas or {}
     out = {}
     for path in list_csv_files(spark, folder):
         name = table_name(path, prefix)
-        out[name] = read_csv(spark, path, schemas.get(name), multi_line=True)
+        whole = multi_line if isinstance(multi_line, bool) else name in set(multi_line)
+        out[name] = read_csv(spark, path, schemas.get(name), multi_line=whole)
     return out
 
 
