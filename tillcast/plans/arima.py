@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ship_package
+from ..session import shared_dir, ship_package
 from ..functions import arima as core
 from ..operators.metrics import forecast_errors
 from ..operators.windows import position
@@ -84,7 +84,8 @@ def fit_models(series: DataFrame, keys: list[str], ts: str = "week_end", y: str
         return pd.DataFrame([row], columns=names)
 
     ship_package(series.sparkSession)
-    n = partitions or max(series.sparkSession.sparkContext.defaultParallelism, 1)
+    # several partitions per core even out fits of very different cost
+    n = partitions or max(4 * series.sparkSession.sparkContext.defaultParallelism, 1)
     src = series.select(*keys, ts, y).repartition(n, *keys)
     return src.groupBy(*keys).applyInPandas(run, schema)
 
@@ -164,7 +165,10 @@ def backtest(split: DataFrame, keys: list[str], m: int = 12):
     keys = list(keys)
     mk = [*keys, "transform"]
     long = transform_long(split, keys)
-    models = fit_models(long.where(F.col("split") == "train"), mk, seasonal=True, m=m)
+    # forecasts and the order report both read the models: store them once in the
+    # shared folder so the fits run a single time and later stages start from the table
+    shared_dir(split.sparkSession)
+    models = fit_models(long.where(F.col("split") == "train"), mk, seasonal=True, m=m).checkpoint(eager=True)
     test = long.where(F.col("split") == "test").withColumn("step", position(mk, ["week_end"]))
     horizons = test.groupBy(*mk).agg(F.max("step").alias("h"))
     fc = forecast(models, horizons, mk, exp_keys=("log",))
