@@ -87,3 +87,29 @@ def test_error_metrics(spark):
     df = spark.createDataFrame([(100.0, 110.0), (200.0, 180.0)], "actual double, forecast double")
     r = forecast_errors(df, []).first()
     assert (r.mse, r.mae, round(r.rmse, 6), round(r.mape, 6)) == (250.0, 15.0, 15.811388, 10.0)
+
+
+def split_table(spark, series: dict, n_train: dict):
+    """A split table built by hand: weekly positions per key, the first ``n_train[key]`` rows training."""
+    rows = []
+    for k, vals in series.items():
+        for i, v in enumerate(vals):
+            rows.append((k, dt.date(2017, 1, 1) + dt.timedelta(weeks=i), i + 1,
+                         "train" if i < n_train[k] else "test", float(v)))
+    return spark.createDataFrame(rows, "k string, week_end date, position int, split string, payment_value double")
+
+
+def test_seasonal_naive_repeats_last_training_season(spark):
+    a = [float(i * i % 17 + 1) for i in range(30)]     # 14 training weeks, 16 hold-out steps
+    b = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]            # shorter than a season: no forecast
+    split = split_table(spark, {"a": a, "b": b}, {"a": 14, "b": 5})
+    got = {r.step: (r.actual, r.forecast) for r in weekly.seasonal_naive_forecast(split, ["k"]).collect()}
+    season = a[14 - 12:14]
+    want = {h: (a[14 + h - 1], season[(h - 1) % 12]) for h in range(1, 17)}
+    assert got == want
+    errs = {r.k: r for r in weekly.seasonal_naive_errors(split, ["k"]).collect()}
+    e = [want[h][0] - want[h][1] for h in want]
+    assert errs["a"].n_test == 16 and abs(errs["a"].mse - sum(x * x for x in e) / 16) < 1e-9
+    assert errs["b"].n_test == 0 and errs["b"].mse is None
+    whole = weekly.seasonal_naive_errors(split.where(F.col("k") == "a").drop("k")).collect()
+    assert len(whole) == 1 and whole[0].n_test == 16 and abs(whole[0].mse - errs["a"].mse) < 1e-9

@@ -412,6 +412,17 @@ def weekly_arima_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return errors
 
 
+def weekly_seasonal_naive_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out errors of the seasonal naive forecast (the value 12 weeks earlier) on weekly revenue."""
+    return weekly.seasonal_naive_errors(weekly.weekly_split(_facts(spark, folder)))
+
+
+def category_seasonal_naive_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The same seasonal naive baseline per category group, to set beside the category ARIMA errors."""
+    keys = ["category_combined"]
+    return weekly.seasonal_naive_errors(weekly.weekly_split(_facts(spark, folder), keys), keys)
+
+
 def category_weekly_arima_backtest(spark: SparkSession, folder: str) -> DataFrame:
     from .plans import arima
     split = weekly.weekly_split(_facts(spark, folder), ["category_combined"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.metrics import forecast_errors
@@ -99,3 +99,40 @@ def forecast_vs_actual(split: DataFrame, aligned: DataFrame, keys: list[str] | N
                               "actual", F.col("forecast").cast("double"), "lower", "upper")
         return train.select("*", *extra).unionByName(test)
     return train.select("*", *extra).unionByName(test.select("*", *extra))
+
+
+def seasonal_naive_forecast(split: DataFrame, keys: list[str] | None = None, m: int = 12) -> DataFrame:
+    """Hold-out weeks ``(keys, week_end, step, actual, forecast)`` under the seasonal naive rule.
+
+    Step ``h`` of the hold-out gets the training value one season earlier,
+    ``y[n_train + h - m * ceil(h / m)]``, so horizons past one season repeat
+    the last training season and no hold-out value is ever used.  Seasons are
+    counted in positions of the split, the series the seasonal ARIMA sees.
+    Keys whose training part is shorter than one season get no forecast.
+    """
+    keys = list(keys or [])
+    whole = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    s = split.withColumn("_n_train", F.count(F.when(F.col("split") == "train", 1)).over(whole))
+    step = F.col("position") - F.col("_n_train")
+    src = F.col("_n_train") + step - F.lit(m) * F.ceil(step / F.lit(m))
+    test = s.where((F.col("split") == "test") & (F.col("_n_train") >= m)).select(
+        *keys, "week_end", step.cast("int").alias("step"), src.cast("int").alias("_src"),
+        F.col("payment_value").alias("actual"))
+    train = split.where(F.col("split") == "train").select(
+        *keys, F.col("position").alias("_src"), F.col("payment_value").alias("forecast"))
+    return test.join(train, [*keys, "_src"], "inner").select(*keys, "week_end", "step", "actual", "forecast")
+
+
+def seasonal_naive_errors(split: DataFrame, keys: list[str] | None = None, m: int = 12) -> DataFrame:
+    """Hold-out MSE, MAE, RMSE and MAPE of the seasonal naive forecast, one row per key.
+
+    The bar a seasonal model has to clear: a key without a full training
+    season keeps its row with ``n_test = 0`` and null errors.
+    """
+    keys = list(keys or [])
+    errors = forecast_errors(seasonal_naive_forecast(split, keys, m), keys).select(
+        *keys, F.col("n").alias("n_test"), "mse", "mae", "rmse", "mape")
+    if not keys:
+        return errors.select(F.coalesce("n_test", F.lit(0)).alias("n_test"), "mse", "mae", "rmse", "mape")
+    return split.select(*keys).distinct().join(errors, keys, "left").select(
+        *keys, F.coalesce("n_test", F.lit(0)).alias("n_test"), "mse", "mae", "rmse", "mape")
