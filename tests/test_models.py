@@ -135,3 +135,17 @@ def test_lstm_candidates_distinct_and_repeatable(spark):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, b.collect()))
     one = lstm_plan.candidates(keys.where(F.col("category_combined") == "a"), 10, 42)
     assert sorted(map(tuple, one.collect())) == sorted(tuple(r) for r in rows if r.category_combined == "a")
+
+
+def test_category_models_are_the_backtest_models(spark, sf_small):
+    from tillcast import jobs
+    cols = ["category_combined", "transform", "p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q", "m"]
+    models = jobs.category_arima_models(spark, sf_small)
+    assert models.select("category_combined", "transform").distinct().count() == models.count()
+    got = {tuple(r[c] for c in cols): r.aic for r in models.where(F.col("status") == "ok").collect()}
+    back = jobs.category_weekly_arima_backtest(spark, sf_small).where(F.col("model_status") == "ok")
+    want = {tuple(r[c] for c in cols): r.aic for r in back.collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 * max(1.0, abs(want[k])) for k in got)
+    for r in models.where(F.col("status") == "ok").collect():
+        assert len(r.terms) == len(r.coef) == len(r.std_error)

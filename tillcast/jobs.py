@@ -412,6 +412,20 @@ def weekly_arima_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return errors
 
 
+def category_arima_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal models per category group and transform, fitted to the training weeks of the backtest.
+
+    Orders, terms with estimates and standard errors, fit criteria and status,
+    without the stored series and residuals, so the chosen models can be read
+    and compared across categories.
+    """
+    from .plans import arima
+    keys = ["category_combined"]
+    split = weekly.weekly_split(_facts(spark, folder), keys)
+    long = arima.transform_long(split, keys).where(F.col("split") == "train")
+    return arima.fit_models(long, [*keys, "transform"], seasonal=True, m=12).drop("history", "resid", "trace")
+
+
 def weekly_seasonal_naive_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out errors of the seasonal naive forecast (the value 12 weeks earlier) on weekly revenue."""
     return weekly.seasonal_naive_errors(weekly.weekly_split(_facts(spark, folder)))
