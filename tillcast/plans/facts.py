@@ -156,27 +156,39 @@ def build_order_facts(t: dict[str, DataFrame], location: str | None = None,
 
 
 def order_stage_counts(t: dict[str, DataFrame]) -> DataFrame:
-    """Row counts after each dedup, join and the null drop of the fact build."""
+    """Row counts after each dedup, join and the null drop of the fact build.
+
+    Four aggregations, not one per stage: the first items are counted with
+    and without a translation together, and the joined orders are counted in
+    one pass that flags complete rows and attaches the day's weather and the
+    holiday flag (both one row per date, so they never change row counts).
+    """
     first_items = first_item_per_order(t["purchase_lines"], t["products"], t["category_names"])
     joined = joined_orders(t)
-    facts = build_order_facts(t)
+    complete = F.lit(True)
+    for c in joined.columns:
+        complete = complete & F.col(c).isNotNull()
+    weather = weather_from_responses(t["api_responses"])
+    days = joined.select(complete.alias("_complete"), F.to_date("order_purchase_timestamp").alias("date"))
+    days = flag_holidays(enrich_weather(days, weather), t["holiday_calendar"])
+    ok = F.col("_complete")
+    has_weather = F.col("temp").isNotNull() & F.col("cloudcover").isNotNull() & F.col("precip").isNotNull()
     n = F.count(F.lit(1))
-    stages = [
-        ("purchases", distinct_purchases(t["purchases"]).agg(n)),
-        ("first_payments", first_payment_per_order(t["purchase_payments"]).agg(n)),
-        ("first_items", first_items.agg(n)),
-        ("translated_first_items", first_items.where(F.col("category_combined").isNotNull()).agg(n)),
-        ("joined", joined.agg(n)),
-        ("complete", facts.agg(n)),
-        ("with_weather", facts.where(F.col("temp").isNotNull() & F.col("cloudcover").isNotNull()
-                                     & F.col("precip").isNotNull()).agg(n)),
-        ("holiday", facts.where(F.col("is_holiday")).agg(n)),
+    passes = [
+        distinct_purchases(t["purchases"]).agg(n.alias("purchases")),
+        first_payment_per_order(t["purchase_payments"]).agg(n.alias("first_payments")),
+        first_items.agg(n.alias("first_items"),
+                        F.count(F.when(F.col("category_combined").isNotNull(), 1)).alias("translated_first_items")),
+        days.agg(n.alias("joined"), F.count(F.when(ok, 1)).alias("complete"),
+                 F.count(F.when(ok & has_weather, 1)).alias("with_weather"),
+                 F.count(F.when(ok & F.col("is_holiday"), 1)).alias("holiday")),
     ]
     out = None
-    for name, df in stages:
-        row = df.select(F.lit(name).alias("stage"), F.col(df.columns[0]).cast("bigint").alias("n_rows"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    for df in passes:
+        rows = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("stage"), F.col(c).cast("bigint").alias("n_rows")) for c in df.columns])).alias("s"))
+        out = rows if out is None else out.unionByName(rows)
+    return out.select("s.stage", "s.n_rows")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
