@@ -149,3 +149,19 @@ def test_category_models_are_the_backtest_models(spark, sf_small):
     assert all(abs(got[k] - want[k]) < 1e-9 * max(1.0, abs(want[k])) for k in got)
     for r in models.where(F.col("status") == "ok").collect():
         assert len(r.terms) == len(r.coef) == len(r.std_error)
+
+
+def test_interval_coverage_counts_forecast_rows(spark, sf_small):
+    from tillcast import jobs
+    rows = jobs.arima_forecast(spark, sf_small).collect()
+    want = {}
+    for r in rows:
+        n, inside, width = want.get(r.transform, (0, 0, 0.0))
+        want[r.transform] = (n + 1, inside + (r.lower <= r.actual <= r.upper), width + (r.upper - r.lower))
+    got = {r.transform: r for r in jobs.arima_interval_coverage(spark, sf_small).collect()}
+    assert got.keys() == want.keys() and want
+    for t, (n, inside, width) in want.items():
+        assert got[t].n_test == n
+        assert abs(got[t].coverage - inside / n) < 1e-12
+        assert abs(got[t].mean_width - width / n) < 1e-6 * max(1.0, width / n)
+        assert got[t].mean_width > 0
