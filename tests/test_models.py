@@ -165,3 +165,22 @@ def test_interval_coverage_counts_forecast_rows(spark, sf_small):
         assert abs(got[t].coverage - inside / n) < 1e-12
         assert abs(got[t].mean_width - width / n) < 1e-6 * max(1.0, width / n)
         assert got[t].mean_width > 0
+
+
+def test_model_comparison_agrees_with_each_backtest(spark, sf_small):
+    from tillcast import jobs
+    comp = jobs.category_model_comparison(spark, sf_small).collect()
+    got = {(r.category_combined, r.model): r for r in comp}
+    for r in jobs.category_weekly_arima_backtest(spark, sf_small).where(F.col("n_test") > 0).collect():
+        c = got[(r.category_combined, "arima_" + r.transform)]
+        assert c.n_test == r.n_test and math.isclose(c.rmse, r.rmse, rel_tol=1e-9)
+    for r in jobs.category_seasonal_naive_backtest(spark, sf_small).where(F.col("n_test") > 0).collect():
+        c = got[(r.category_combined, "seasonal_naive")]
+        assert c.n_test == r.n_test and math.isclose(c.rmse, r.rmse, rel_tol=1e-9)
+    by_cat = {}
+    for r in comp:
+        by_cat.setdefault(r.category_combined, []).append(r)
+    for rows in by_cat.values():
+        ranked = sorted(rows, key=lambda r: r.rank)
+        assert [r.rank for r in ranked] == list(range(1, len(rows) + 1))
+        assert all(a.rmse <= b.rmse for a, b in zip(ranked, ranked[1:]))

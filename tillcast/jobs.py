@@ -426,6 +426,22 @@ def category_arima_models(spark: SparkSession, folder: str) -> DataFrame:
     return arima.fit_models(long, [*keys, "transform"], seasonal=True, m=12).drop("history", "resid", "trace")
 
 
+def category_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category group: seasonal ARIMA (raw, log), seasonal naive and training means, ranked by RMSE.
+
+    The weekly split is small (categories x weeks) and feeds the fits and all
+    three scorers, so it is checkpointed once instead of rebuilding the facts
+    for each branch.
+    """
+    from .plans import arima
+    from .session import shared_dir
+    keys = ["category_combined"]
+    shared_dir(spark)
+    split = weekly.weekly_split(_facts(spark, folder), keys).checkpoint(eager=True)
+    _, aligned, _ = arima.backtest(split, keys)
+    return weekly.model_comparison(split, aligned, keys)
+
+
 def weekly_seasonal_naive_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out errors of the seasonal naive forecast (the value 12 weeks earlier) on weekly revenue."""
     return weekly.seasonal_naive_errors(weekly.weekly_split(_facts(spark, folder)))

@@ -136,3 +136,26 @@ def seasonal_naive_errors(split: DataFrame, keys: list[str] | None = None, m: in
         return errors.select(F.coalesce("n_test", F.lit(0)).alias("n_test"), "mse", "mae", "rmse", "mape")
     return split.select(*keys).distinct().join(errors, keys, "left").select(
         *keys, F.coalesce("n_test", F.lit(0)).alias("n_test"), "mse", "mae", "rmse", "mape")
+
+
+def model_comparison(split: DataFrame, arima_aligned: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Hold-out errors of every weekly model per key, ranked by RMSE (1 = best).
+
+    Models: the seasonal ARIMA on raw and log revenue (``arima_aligned`` as
+    returned by the backtest), the seasonal naive forecast and the raw and log
+    training means.  Each model is scored on the hold-out weeks it could
+    forecast, counted in ``n_test``.
+    """
+    keys = list(keys or [])
+    rows = [
+        arima_aligned.select(*keys, F.concat(F.lit("arima_"), "transform").alias("model"), "actual", "forecast"),
+        seasonal_naive_forecast(split, keys).select(*keys, F.lit("seasonal_naive").alias("model"), "actual",
+                                                    "forecast"),
+        align_forecast(stand_in_forecast(split, keys), split, keys).select(
+            *keys, F.concat(F.lit("mean_"), "transform").alias("model"), "actual", "forecast"),
+    ]
+    scored = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    errors = forecast_errors(scored, [*keys, "model"])
+    order = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    rank = F.row_number().over(order.orderBy(F.col("rmse").asc_nulls_last(), "model")).cast("int")
+    return errors.select(*keys, "model", F.col("n").alias("n_test"), "rmse", "mae", "mape", rank.alias("rank"))
