@@ -184,3 +184,38 @@ def test_model_comparison_agrees_with_each_backtest(spark, sf_small):
         ranked = sorted(rows, key=lambda r: r.rank)
         assert [r.rank for r in ranked] == list(range(1, len(rows) + 1))
         assert all(a.rmse <= b.rmse for a, b in zip(ranked, ranked[1:]))
+
+
+def lstm_panel(spark, n_days: int):
+    """A made-up daily panel of two categories whose revenue follows the previous day's promotion."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for cat, scale in (("a", 100.0), ("b", 40.0)):
+        promo = rng.integers(0, 2, n_days)
+        for i in range(n_days):
+            sales = scale * (1.0 + (promo[i - 1] if i else 0)) + rng.normal()
+            rows.append((dt.date(2017, 1, 1) + dt.timedelta(days=i), cat, float(sales), i % 7 == 0,
+                         int(promo[i]), 20.0 + rng.normal(), 50.0, 0.0))
+    return spark.createDataFrame(rows, "date date, category_combined string, payment_value double, "
+                                       "is_holiday boolean, promotion_flag int, temp double, cloudcover double, "
+                                       "precip double")
+
+
+def test_lstm_backtest_end_to_end(spark):
+    panel = lstm_panel(spark, 70)   # 40 samples per category: 32 training, 8 hold-out
+    preds, report = lstm_plan.backtest(panel, n_iter=2, k=3, seed=7)
+    got = sorted((r.category_combined, r.date, r.actual, r.prediction) for r in preds.collect())
+    rep = {r.category_combined: r for r in report.collect()}
+    assert set(rep) == {"a", "b"} and all(r.status == "ok" and r.n_test == 8 for r in rep.values())
+    revenue = {(r.category_combined, r.date): r.payment_value for r in panel.collect()}
+    for cat in ("a", "b"):
+        rows = [r for r in got if r[0] == cat]
+        assert [r[1] for r in rows] == [dt.date(2017, 1, 1) + dt.timedelta(days=i) for i in range(62, 70)]
+        assert all(math.isclose(r[2], revenue[(cat, r[1])], rel_tol=1e-9) for r in rows)
+        assert all(math.isfinite(r[3]) for r in rows)
+        rmse = math.sqrt(sum((r[2] - r[3]) ** 2 for r in rows) / len(rows))
+        assert math.isclose(rep[cat].rmse, rmse, rel_tol=1e-9)
+    again, _ = lstm_plan.backtest(panel.repartition(5), n_iter=2, k=3, seed=7)
+    other = sorted((r.category_combined, r.date, r.actual, r.prediction) for r in again.collect())
+    assert [r[:3] for r in other] == [r[:3] for r in got]
+    assert np.allclose([r[3] for r in other], [r[3] for r in got], rtol=1e-6)
