@@ -80,3 +80,16 @@ def test_catalog_reads_each_csv_file_and_ignores_others(spark):
     counts = {r.table_name: r.n_rows for r in csvsrc.row_counts(tables).collect()}
     assert counts == {"orders": 5, "notes_table": 2, "texts": 6}
     assert sorted_rows(tables["texts"].collect()) == sorted_rows(ROWS + [MULTILINE_ROW])
+
+
+def test_inferred_types_without_a_schema(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-infer-"), "orders.csv")
+    write_csv(spark, ROWS, folder)
+    plain = csvsrc.read_csv(spark, folder)
+    assert all(isinstance(f.dataType, T.StringType) for f in plain.schema.fields)
+    typed = csvsrc.read_csv(spark, folder, infer_schema=True)
+    kinds = {f.name: type(f.dataType) for f in typed.schema.fields}
+    assert kinds == {"order_id": T.StringType, "note": T.StringType, "qty": T.IntegerType,
+                     "bought_at": T.TimestampNTZType}
+    back = sorted_rows((r.order_id, r.note, r.qty, r.bought_at) for r in typed.collect())
+    assert back == sorted_rows(ROWS)

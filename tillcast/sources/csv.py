@@ -18,14 +18,28 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False,
-             null_tokens: tuple[str, ...] = (), sep: str = ",") -> DataFrame:
-    """Read headed CSV file(s) with a declared schema (or all-string columns when none is given)."""
+             null_tokens: tuple[str, ...] = (), sep: str = ",", infer_schema: bool = False) -> DataFrame:
+    """Read headed CSV file(s) with a declared schema.
+
+    Without one, columns are strings, or with ``infer_schema`` typed from the
+    data (integers, doubles, booleans; timestamps as wall-clock values without
+    a zone).  Inference
+    reads the files once more before the real read, so declared schemas are
+    the choice for large landings.
+    """
     reader = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
               .option("multiLine", multi_line).option("mode", "FAILFAST")
               .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT))
     if schema is not None:
         reader = reader.schema(schema)
+    elif infer_schema:
+        reader = reader.option("inferSchema", True).option("preferDate", False) \
+            .option("timestampFormat", TIMESTAMP_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT)
     df = reader.csv(path)
+    if schema is None and infer_schema:
+        # landed times are wall-clock values without a zone, as in the declared schemas
+        df = df.select(*[F.col(f.name).cast("timestamp_ntz").alias(f.name)
+                         if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in df.schema.fields])
     for token in null_tokens:
         df = df.select(*[F.when(F.col(c) == token, None).otherwise(F.col(c)).alias(c)
                          if isinstance(df.schema[c].dataType, T.StringType) else F.col(c) for c in df.columns])
@@ -48,9 +62,12 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
 
 def csv_catalog(spark: SparkSession, folder: str, prefix: str = "",
                 schemas: dict[str, T.StructType] | None = None,
-                multi_line: bool | Iterable[str] = False) -> dict[str, DataFrame]:
+                multi_line: bool | Iterable[str] = False, infer_schema: bool = False) -> dict[str, DataFrame]:
     """Every CSV file of a landing folder as a lazily read table, keyed by its name.
 
+    Tables without a declared schema are read as strings, or typed from the
+    data when ``infer_schema`` is set.
+
     Files are read splittably (many tasks per large file) unless ``multi_line``
     is true or names the table: only tables whose quoted fields may hold line
     breaks should pay for whole-file parsing.
@@ -60,7 +77,7 @@ def csv_catalog(spark: SparkSession, folder: str, prefix: str = "",
     for path in list_csv_files(spark, folder):
         name = table_name(path, prefix)
         whole = multi_line if isinstance(multi_line, bool) else name in set(multi_line)
-        out[name] = read_csv(spark, path, schemas.get(name), multi_line=whole)
+        out[name] = read_csv(spark, path, schemas.get(name), multi_line=whole, infer_schema=infer_schema)
     return out
 
 
