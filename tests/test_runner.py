@@ -17,3 +17,6 @@ def test_fact_run_writes_tables(spark, sf_small):
     weekly_backtest(spark, os.path.join(out, "order_facts"), os.path.join(out, "wb"))
     errs = spark.read.parquet(os.path.join(out, "wb", "arima_errors")).collect()
     assert sorted(r.transform for r in errs) == ["log", "raw"]
+    comp = spark.read.parquet(os.path.join(out, "wb", "model_comparison")).collect()
+    assert sorted(r.model for r in comp) == ["arima_log", "arima_raw", "mean_log", "mean_raw", "seasonal_naive"]
+    assert sorted(r.rank for r in comp) == [1, 2, 3, 4, 5]

@@ -49,6 +49,6 @@ def raw_input_checks(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_quarantine(t: dict[str, DataFrame], folder: str) -> None:
-    """Write each rule's offending rows to ``folder/<table>__<rule>`` as Parquet."""
+    """Write each rule's offending rows to ``folder/<table>__<rule>`` as Parquet (new paths only)."""
     for (table, rule), df in offending_rows(t).items():
-        df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{table}__{rule}")
+        df.write.parquet(f"{folder.rstrip('/')}/{table}__{rule}")

@@ -15,7 +15,8 @@ from .sources.tables import load_shop_tables
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite")
+    """Write a new table; an existing path is an error, never replaced."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -52,11 +53,13 @@ def build_fact_tables(spark: SparkSession, in_folder: str, out_folder: str) -> d
 
 
 def weekly_backtest(spark: SparkSession, facts_path: str, out_folder: str, keys: list[str] | None = None) -> None:
-    """Weekly split, seasonal ARIMA models, hold-out forecasts and errors, written as tables."""
+    """Weekly split, seasonal ARIMA models, hold-out forecasts and errors, and the comparison of the
+    models with the seasonal naive and training-mean baselines, written as tables."""
     keys = list(keys or [])
     facts = spark.read.parquet(facts_path)
-    split = weekly.weekly_split(facts, keys)
-    models, aligned, errors = arima.backtest(split, keys)
+    _write(weekly.weekly_split(facts, keys), f"{out_folder}/weekly_split")
+    split = spark.read.parquet(f"{out_folder}/weekly_split")
+    models, _, _ = arima.backtest(split, keys)
     _write(models, f"{out_folder}/arima_models")
     models = spark.read.parquet(f"{out_folder}/arima_models")
     mk = [*keys, "transform"]
@@ -68,7 +71,9 @@ def weekly_backtest(spark: SparkSession, facts_path: str, out_folder: str, keys:
     aligned = test.select(*mk, "week_end", "step", F.col("payment_value").alias("actual")).join(fc, [*mk, "step"])
     _write(aligned, f"{out_folder}/arima_forecasts")
     from .operators.metrics import forecast_errors
-    _write(forecast_errors(spark.read.parquet(f"{out_folder}/arima_forecasts"), mk), f"{out_folder}/arima_errors")
+    aligned = spark.read.parquet(f"{out_folder}/arima_forecasts")
+    _write(forecast_errors(aligned, mk), f"{out_folder}/arima_errors")
+    _write(weekly.model_comparison(split, aligned, keys), f"{out_folder}/model_comparison")
 
 
 def daily_backtest(spark: SparkSession, facts_path: str, out_folder: str, n_iter: int = 10, k: int = 3,

@@ -71,8 +71,8 @@ def latest_per_key(df: DataFrame, key: list[str], order_cols: list[str]) -> Data
 
 
 def compact(spark: SparkSession, target: str, key: list[str], out: str, order_cols=(BATCH,)) -> None:
-    """Fold all batches of a merge-on-read table into one snapshot at ``out``."""
-    latest_per_key(read_batches(spark, target), key, list(order_cols)).drop(BATCH).write.mode("overwrite").parquet(out)
+    """Fold all batches of a merge-on-read table into one snapshot at the new path ``out``."""
+    latest_per_key(read_batches(spark, target), key, list(order_cols)).drop(BATCH).write.parquet(out)
 
 
 # ---- purchases ------------------------------------------------------------
@@ -87,15 +87,20 @@ def dedup_purchases(spark: SparkSession, source: str, target: str, checkpoint: s
 
 
 def prepare_fact_inputs(spark: SparkSession, tables: dict[str, DataFrame], work: str) -> dict[str, DataFrame]:
-    """Materialise the static sides of the fact build once, under ``work``."""
+    """Materialise the static sides of the fact build once, in a fresh folder under ``work``."""
     pay, item = fx.order_parts(tables)
     weather = rs.weather_from_responses(tables["api_responses"])
     parts = {"pay": pay, "item": item, "weather": weather, "holidays": tables["holiday_calendar"]}
-    out = {}
-    for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{work}/{name}")
-        out[name] = spark.read.parquet(f"{work}/{name}")
-    return out
+    return {name: _store(spark, df, work, name) for name, df in parts.items()}
+
+
+def _store(spark: SparkSession, df: DataFrame, work: str, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``work`` (one per run, never reused) and read it back."""
+    import uuid
+
+    path = f"{work.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def facts_for(purchases: DataFrame, parts: dict[str, DataFrame], line_cols, prod_cols) -> DataFrame:
@@ -134,9 +139,7 @@ def weekly_revenue_stream(spark: SparkSession, source: str, tables_folder: str,
     """
     tables = load_shop_tables(spark, tables_folder)
     pay, item = fx.order_parts(tables)
-    pay.write.mode("overwrite").parquet(f"{work}/pay")
-    item.write.mode("overwrite").parquet(f"{work}/item")
-    pay, item = spark.read.parquet(f"{work}/pay"), spark.read.parquet(f"{work}/item")
+    pay, item = _store(spark, pay, work, "pay"), _store(spark, item, work, "item")
     line_cols, prod_cols = fx.part_columns(tables)
     stream = file_stream(spark, source, "purchases", max_files_per_trigger=max_files_per_trigger)
     once = stream.dropDuplicates(["order_id"])
