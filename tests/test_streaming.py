@@ -86,3 +86,17 @@ def test_response_ingest_any_order(spark, sf_small):
         jobs.rejected_responses(spark, sf_small).count()
     assert streams.read_holidays(spark, os.path.join(work, "tables")).count() == \
         jobs.holidays_from_responses(spark, sf_small).count()
+
+
+def test_replayed_batch_is_read_once(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="batches-"), "facts")
+    first = spark.createDataFrame([("o1", 1.0), ("o2", 2.0)], "order_id string, v double")
+    second = spark.createDataFrame([("o2", 5.0)], "order_id string, v double")
+    streams._write_batch(first, target, 0)
+    streams._write_batch(first, target, 0)      # the same batch written again after a restart
+    streams._write_batch(second, target, 1)
+    streams._write_batch(second.limit(0), target, 2)
+    rows = sorted((r.batch_id, r.order_id, r.v) for r in streams.read_batches(spark, target).collect())
+    assert rows == [(0, "o1", 1.0), (0, "o2", 2.0), (1, "o2", 5.0)]
+    latest = streams.latest_per_key(streams.read_batches(spark, target), ["order_id"], [streams.BATCH])
+    assert sorted((r.order_id, r.v) for r in latest.collect()) == [("o1", 1.0), ("o2", 5.0)]

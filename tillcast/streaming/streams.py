@@ -4,8 +4,10 @@ Sinks are written so that a restart never loses or doubles rows:
 
 * the file sink of :func:`dedup_purchases` is exactly-once through its own
   commit log;
-* ``foreachBatch`` sinks write each micro-batch to ``<target>/batch_id=<n>``
-  with overwrite, so a batch replayed after a failure replaces its own output.
+* ``foreachBatch`` sinks write each micro-batch to a new folder
+  ``<target>/batch_id=<n>/attempt=<id>``; nothing is ever replaced.  A batch
+  replayed after a failure writes the same rows under another attempt, and a
+  failed attempt commits no files, so readers keep one attempt per batch.
   Keyed tables are *merged on read*: the reader keeps, per key, the row of the
   latest batch (or latest ``fetched_at``), and :func:`compact` folds the
   batches into one snapshot when they pile up.
@@ -27,6 +29,7 @@ from ..sources import responses as rs
 from ..sources.tables import SCHEMAS, load_shop_tables
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
@@ -39,7 +42,11 @@ def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
 
 
 def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH}={batch_id}")
+    """Write one micro-batch's rows to a new attempt folder of that batch."""
+    import uuid
+
+    # the letter keeps partition discovery from reading an all-digit id as a number
+    df.write.parquet(f"{target.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}=a{uuid.uuid4().hex}")
 
 
 def _run(writer, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
@@ -52,8 +59,14 @@ def _run(writer, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
 
 
 def read_batches(spark: SparkSession, target: str, schema=None) -> DataFrame:
+    """Rows of every committed micro-batch, each batch once: the attempt with the smallest id.
+
+    Replays of a batch hold identical rows, so any one attempt is the batch.
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(target)
+    df = reader.parquet(target)
+    chosen = df.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return df.join(chosen, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def latest_per_key(df: DataFrame, key: list[str], order_cols: list[str]) -> DataFrame:
