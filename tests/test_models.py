@@ -219,3 +219,16 @@ def test_lstm_backtest_end_to_end(spark):
     other = sorted((r.category_combined, r.date, r.actual, r.prediction) for r in again.collect())
     assert [r[:3] for r in other] == [r[:3] for r in got]
     assert np.allclose([r[3] for r in other], [r[3] for r in got], rtol=1e-6)
+
+
+def test_tuned_lstm_beats_training_mean_on_hold_out(spark):
+    panel = lstm_panel(spark, 300)   # revenue doubles the day after a promotion
+    _, report = lstm_plan.backtest(panel, n_iter=4, k=3, seed=7)
+    rmse = {r.category_combined: r.rmse for r in report.collect()}
+    for cat in ("a", "b"):
+        v = [r.payment_value for r in panel.where(F.col("category_combined") == cat).orderBy("date").collect()]
+        n_train = math.floor((len(v) - 30) * 0.8)
+        train, test = v[30:30 + n_train], v[30 + n_train:]
+        mean = sum(train) / len(train)
+        baseline = math.sqrt(sum((x - mean) ** 2 for x in test) / len(test))
+        assert rmse[cat] < 0.7 * baseline
