@@ -98,3 +98,16 @@ def test_holiday_listed_twice_gives_one_day(spark):
     t = base(spark)
     days = fx.flag_holidays(fx.purchase_days(t["purchases"]), t["holiday_calendar"]).collect()
     assert sorted((r.date, r.is_holiday) for r in days) == [(dt.date(2017, 3, 1), True), (dt.date(2017, 3, 2), False)]
+
+
+def test_profile_counts_every_columns_non_nulls(spark, odd_dir):
+    from tillcast import jobs
+    from tillcast.sources.tables import load_shop_tables
+    joined = fx.joined_orders(load_shop_tables(spark, odd_dir))
+    rows = joined.collect()
+    got = {r.column_name: r for r in jobs.profile_joined_orders(spark, odd_dir).collect()}
+    assert list(got) == joined.columns
+    for c in joined.columns:
+        assert got[c].n_rows == len(rows)
+        assert got[c].non_null == sum(r[c] is not None for r in rows)
+        assert got[c].dtype == joined.schema[c].dataType.simpleString()

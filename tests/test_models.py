@@ -232,3 +232,23 @@ def test_tuned_lstm_beats_training_mean_on_hold_out(spark):
         mean = sum(train) / len(train)
         baseline = math.sqrt(sum((x - mean) ** 2 for x in test) / len(test))
         assert rmse[cat] < 0.7 * baseline
+
+
+def test_search_trace_marks_the_lowest_aic_fit(spark, sf_small):
+    from tillcast import jobs
+    groups = {}
+    for r in jobs.arima_search_trace(spark, sf_small).collect():
+        groups.setdefault((r.search, r.transform), []).append(r)
+    assert set(groups) == {("non_seasonal", "raw"), ("non_seasonal", "log"), ("seasonal", "raw"), ("seasonal", "log")}
+    chosen = {}
+    for key, rows in groups.items():
+        assert sorted(r.attempt for r in rows) == list(range(1, len(rows) + 1))
+        best = [r for r in rows if r.is_best]
+        assert len(best) == 1 and best[0].status == "ok"
+        fitted = [r.aic for r in rows if r.status == "ok" and r.aic is not None]
+        assert math.isclose(best[0].aic, min(fitted), rel_tol=1e-12)
+        chosen[key] = best[0]
+    for m in jobs.seasonal_arima_fit(spark, sf_small).collect():
+        b = chosen[("seasonal", m.transform)]
+        assert (b.p, b.d, b.q, b.seasonal_p, b.seasonal_d, b.seasonal_q) == \
+            (m.p, m.d, m.q, m.seasonal_p, m.seasonal_d, m.seasonal_q)
