@@ -252,3 +252,35 @@ def test_search_trace_marks_the_lowest_aic_fit(spark, sf_small):
         b = chosen[("seasonal", m.transform)]
         assert (b.p, b.d, b.q, b.seasonal_p, b.seasonal_d, b.seasonal_q) == \
             (m.p, m.d, m.q, m.seasonal_p, m.seasonal_d, m.seasonal_q)
+
+
+def test_weekly_acf_and_pacf_match_direct_formulas(spark, sf_mid):
+    from tillcast import jobs
+    v = np.array([r.payment_value for r in jobs.weekly_revenue_from_cutoff(spark, sf_mid).orderBy("week_end").collect()])
+    n = len(v)
+    lags = min(math.ceil(10 * math.log10(n)), n // 2 - 1)
+    x = v - v.mean()
+    r = np.array([np.sum(x[:n - k] * x[k:]) / np.sum(x * x) for k in range(1, lags + 1)])
+    acf = {row.lag: row.acf for row in jobs.acf_weekly(spark, sf_mid).collect()}
+    assert sorted(acf) == list(range(1, lags + 1))
+    assert np.allclose([acf[k] for k in range(1, lags + 1)], r, atol=1e-9)
+    full = np.concatenate([[1.0], r])
+    yule_walker = []
+    for k in range(1, lags + 1):
+        toeplitz = np.array([[full[abs(i - j)] for j in range(k)] for i in range(k)])
+        yule_walker.append(np.linalg.solve(toeplitz, full[1:k + 1])[-1])
+    pacf = {row.lag: row.pacf for row in jobs.pacf_weekly(spark, sf_mid).collect()}
+    assert np.allclose([pacf[k] for k in range(1, lags + 1)], yule_walker, atol=1e-8)
+    assert all(math.isclose(row.band, 1.96 / math.sqrt(n)) for row in jobs.pacf_weekly(spark, sf_mid).collect())
+
+
+def test_arima_summary_lists_each_models_terms(spark, sf_small):
+    from tillcast import jobs
+    models = {m.transform: m for m in jobs.seasonal_arima_fit(spark, sf_small).where(F.col("status") == "ok").collect()}
+    terms = {}
+    for r in jobs.arima_summary(spark, sf_small).collect():
+        terms.setdefault(r.transform, []).append((r.term, r.estimate, r.std_error))
+    assert set(models) <= set(terms)
+    for t, m in models.items():
+        assert [x[0] for x in terms[t]] == list(m.terms)
+        assert np.allclose([x[1] for x in terms[t]], m.coef)
