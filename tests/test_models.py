@@ -284,3 +284,34 @@ def test_arima_summary_lists_each_models_terms(spark, sf_small):
     for t, m in models.items():
         assert [x[0] for x in terms[t]] == list(m.terms)
         assert np.allclose([x[1] for x in terms[t]], m.coef)
+
+
+def kpss_by_loops(x):
+    """KPSS level statistic written out term by term: partial sums over a Bartlett long-run variance."""
+    m = len(x)
+    mean = sum(x) / m
+    e = [v - mean for v in x]
+    partial, total = 0.0, 0.0
+    for v in e:
+        partial += v
+        total += partial * partial
+    lags = int(4 * (m / 100) ** 0.25)
+    s2 = sum(v * v for v in e)
+    for lag in range(1, lags + 1):
+        s2 += 2 * (1 - lag / (lags + 1)) * sum(e[t] * e[t - lag] for t in range(lag, m))
+    return total / (m * m * (s2 / m))
+
+
+def test_differencing_orders_of_weekly_revenue(spark, sf_mid):
+    from tillcast import jobs
+    v = [r.payment_value for r in jobs.weekly_revenue_from_cutoff(spark, sf_mid).orderBy("week_end").collect()]
+    row = jobs.kpss_differencing_order(spark, sf_mid).first()
+    assert row.n == len(v) and math.isclose(row.kpss_stat, kpss_by_loops(v), rel_tol=1e-9)
+    d, x = 0, list(v)
+    while d < 2 and kpss_by_loops(x) > 0.463:
+        x = [b - a for a, b in zip(x, x[1:])]
+        d += 1
+    assert row.d == d
+    seasonal = jobs.seasonal_differencing_order(spark, sf_mid).collect()
+    assert sorted(r.transform for r in seasonal) == ["log", "raw"]
+    assert all(r.m == 12 and r.seasonal_d in (0, 1) for r in seasonal)
