@@ -315,3 +315,16 @@ def test_differencing_orders_of_weekly_revenue(spark, sf_mid):
     seasonal = jobs.seasonal_differencing_order(spark, sf_mid).collect()
     assert sorted(r.transform for r in seasonal) == ["log", "raw"]
     assert all(r.m == 12 and r.seasonal_d in (0, 1) for r in seasonal)
+
+
+def test_non_seasonal_fits_are_the_traced_winners(spark, sf_small):
+    from tillcast import jobs
+    best = {r.transform: r for r in jobs.arima_search_trace(spark, sf_small).collect()
+            if r.search == "non_seasonal" and r.is_best}
+    for job, transform in ((jobs.auto_arima_raw, "raw"), (jobs.auto_arima_log, "log")):
+        m = job(spark, sf_small).first()
+        b = best[transform]
+        assert m.transform == transform and m.status == "ok"
+        assert (m.p, m.d, m.q, m.intercept) == (b.p, b.d, b.q, b.intercept)
+        assert (m.seasonal_p, m.seasonal_d, m.seasonal_q) == (0, 0, 0)
+        assert math.isclose(m.aic, b.aic, rel_tol=1e-12)
