@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.llm import bitplanes, bpe, fairmix
+from tillcast.llm import bagminhash, bitplanes, bpe, fairmix, impact, ngrams, nndescent, pii, toxicity
 from tillcast.llm.tables import read
 
 
@@ -29,3 +30,34 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the documents' sources by weights 3, 1, 2 to one and a half times all words, each document twice at most."""
     return fairmix.mixed_words(read(spark, folder, "documents"), [3, 1, 2], share=1.5, max_passes=2)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by a chain of classifiers trained on the labelled ones."""
+    return toxicity.judge(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find e-mail and IP addresses, payment cards and phone numbers in every document."""
+    return pii.find(read(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose multisets of five-word shingles are at least 0.8 alike."""
+    return bagminhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with word pairs learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return ngrams.scores(read(spark, folder, "documents"), held_out)
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest integer inner product for every fiftieth vector."""
+    return impact.search(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link vectors of equal label with a cosine of at least 0.93 and keep one of each group."""
+    return nndescent.near_duplicates(read(spark, folder, "embeddings"), threshold=0.93)

@@ -26,6 +26,7 @@ from tillcast.llm.tables import mapped, slices, written
 MAX_LABELLED = 12_000
 WORDS_PER_CATEGORY = 150
 FOLDS = 5
+THRESHOLD = 0.3
 
 # ASCII letters in lower case, other ASCII characters blank, bytes of other letters as they are.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -162,7 +163,7 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
     return mapped(docs, run, schema)
 
 
-def judge(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: probabilities of low quality and, given that, of toxicity, and the verdict `toxic`."""
     marked = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     scored = score(docs.select("doc_id", "text"), train(docs, marked, ["low_quality", "toxic"]))
