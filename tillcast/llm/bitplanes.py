@@ -48,16 +48,20 @@ class WordEncoder:
         self.ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [WORD.findall(text) for text in texts]
+        # lower case first, as the tokenizer would; but a special token's name must stay as written,
+        # and a capital sigma has two small forms in Python
+        words = [WORD.findall(text if "<|" in text or "\u03a3" in text else text.lower()) for text in texts]
         new = set().union(*words).difference(self.ids)
         if len(self.ids) + len(new) > CACHED_WORDS:
             self.ids.clear()
             new = set().union(*words)
-        new = list(new)
+        ended = {word for word in new if word[-1] in ".,;:!?" and word[:-1].isalpha()}  # two tokens' worth: the word and its sign
+        new = list(new.difference(ended).union({w[:-1] for w in ended}, {w[-1] for w in ended}).difference(self.ids))
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self.ids.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(part, found))
+        self.ids.update((word, self.ids[word[:-1]] + self.ids[word[-1]]) for word in ended)
         return [b"".join(map(self.ids.__getitem__, w)) for w in words]
 
 

@@ -30,7 +30,7 @@ from tillcast.llm.tables import mapped, slices, texts_of
 
 NO_MERGE = 1 << 60
 LONG_WORD = 200
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 # Unicode white space, spelled out because Python's \s also takes the separators U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -46,6 +46,15 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def pieces(chunk: str) -> list[str]:
+    """Words, numbers and signs of a chunk, each merged on its own."""
+    if chunk.lstrip(" ").isalpha():
+        return [chunk]
+    if chunk[-1] in ".,;:!?" and chunk[:-1].lstrip(" ").isalpha():
+        return [chunk[:-1], chunk[-1]]
+    return PIECES.findall(chunk)
+
+
 class ByteBpe:
     """A byte-level BPE vocabulary read from a `tokenizers` file."""
 
@@ -129,12 +138,13 @@ class ByteBpe:
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode chunks that are not known yet."""
-        pieces_of = {c: [c] if c.lstrip(" ").isalpha() else PIECES.findall(c) for c in chunks}
+        pieces_of = {c: pieces(c) for c in chunks}
         by_length: dict[int, list[tuple[str, bytes]]] = {}
-        for piece in {p for pieces in pieces_of.values() for p in pieces}:
+        every = set().union(*pieces_of.values())
+        for piece in every.difference(self.words):
             raw = piece.encode()
             by_length.setdefault(len(raw), []).append((piece, raw))
-        ids: dict[str, bytes] = {}
+        ids = {piece: self.words[piece] for piece in every.intersection(self.words)}
         for length, group in by_length.items():
             parts = self.byte_ids[np.frombuffer(b"".join(raw for _, raw in group), np.uint8)].reshape(-1, length)
             if length <= LONG_WORD:
