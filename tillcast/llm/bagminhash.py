@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import components
@@ -193,9 +193,9 @@ def similarities(pairs: DataFrame, bag_of: DataFrame) -> DataFrame:
     return mapped(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y"), run, "a long, b long, similarity double")
 
 
-def _compared(ids: np.ndarray, registers: np.ndarray, groups: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Promising pairs of different groups; with `most`, only the most similar partners of each class."""
-    left, right = [], []
+def _compared(ids: np.ndarray, registers: np.ndarray, groups: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Promising pairs of different groups and their estimates; with `most`, only each class's best partners."""
+    left, right, estimates = [], [], []
     for start in range(0, len(ids), 64):
         here = slice(start, start + 64)
         alike = (registers[here, None] == registers).mean(2)
@@ -205,8 +205,8 @@ def _compared(ids: np.ndarray, registers: np.ndarray, groups: np.ndarray, most:
         a, b = np.nonzero(alike >= LIKELY)
         left.append(ids[a + start])
         right.append(ids[b])
-    a, b = np.concatenate(left), np.concatenate(right)
-    return np.maximum(a, b), np.minimum(a, b)
+        estimates.append(alike[a, b])
+    return np.concatenate(left), np.concatenate(right), np.concatenate(estimates)
 
 
 def candidates(members: DataFrame, most: int | None) -> DataFrame:
@@ -216,7 +216,7 @@ def candidates(members: DataFrame, most: int | None) -> DataFrame:
         def pairs(rows: list) -> pa.RecordBatch:
             _, ids, groups, registers = zip(*rows)
             table = np.frombuffer(b"".join(registers), np.uint8).reshape(len(ids), -1)
-            return pa.RecordBatch.from_arrays(list(map(pa.array, _compared(np.array(ids), table, np.array(groups), most))), ["a", "b"])
+            return pa.RecordBatch.from_arrays(list(map(pa.array, _compared(np.array(ids), table, np.array(groups), most))), ["a", "b", "alike"])
 
         rows: list = []
         for batch in batches:
@@ -229,7 +229,11 @@ def candidates(members: DataFrame, most: int | None) -> DataFrame:
             yield pairs(rows)
 
     ordered = members.select("band", "doc_id", "group", "registers").repartition("band").sortWithinPartitions("band", F.xxhash64("doc_id", "band"))
-    return mapped(ordered, run, "a long, b long").distinct()
+    found = mapped(ordered, run, "a long, b long, alike double")
+    if most:  # over all bands
+        best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("alike"), "b"))
+        found = found.distinct().withColumn("n", best).where(F.col("n") <= most)
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -241,7 +245,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = written(banded.join(shared, "band").join(classes.select("doc_id", "registers"), "doc_id"), "buckets")
     some = buckets.select("doc_id").distinct()
-    bag_of = written(bags(docs.join(some, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "bags")
+    # the ids grow with the documents, so they are never broadcast
+    bag_of = written(bags(docs.select("doc_id", "text").join(some.hint("merge"), "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "bags")
 
     pairs = written(candidates(buckets.withColumn("group", F.col("doc_id")), PARTNERS), "candidates")
     links = written(similarities(pairs, bag_of).where(F.col("similarity") >= threshold), "links")

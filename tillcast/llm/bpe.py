@@ -30,7 +30,7 @@ from tillcast.llm.tables import mapped, slices, texts_of
 
 NO_MERGE = 1 << 60
 LONG_WORD = 200
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 
 # Unicode white space, spelled out because Python's \s also takes the separators U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -69,14 +69,6 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
-        bytes_of = {letter: b for b, letter in letters.items()}
-        size = max([*vocab.values(), *self.special.values()]) + 1
-        table = [b""] * size
-        for token, i in vocab.items():
-            table[i] = bytes(bytes_of[c] for c in token)
-        for token, i in self.special.items():
-            table[i] = token.encode()
-        self.table = pa.array(table, pa.large_binary())
         self.words: dict[str, bytes] = {}  # ids of the chunks seen so far; emptied when full
         pairs = np.array([(vocab[a] << 32) | vocab[b] for a, b in merges], np.int64)
         order = np.argsort(pairs)
@@ -168,6 +160,18 @@ class ByteBpe:
     def _has_special(self, text: str) -> bool:
         return self.special_pattern is not None and self.special_pattern.search(text) is not None
 
+
+class ByteTable:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        bytes_of = {letter: b for b, letter in byte_letters().items()}
+        known = {i: bytes(bytes_of[c] for c in token) for token, i in spec["model"]["vocab"].items() if i not in special} | special
+        self.table = pa.array([known.get(i, b"") for i in range(max(known) + 1)], pa.large_binary())
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """Texts of an array of id buffers; bytes that are no valid UTF-8 become U+FFFD."""
         buffers = [b or b"" for b in ids.to_pylist()]
@@ -180,6 +184,11 @@ class ByteBpe:
             return pa.array([b.decode("utf-8", "replace") for b in joined.to_pylist()], pa.string())
 
 
+@functools.lru_cache(2)
+def byte_table(path: str) -> ByteTable:
+    return ByteTable(path)
+
+
 @functools.lru_cache(2)
 def tokenizer(path: str) -> ByteBpe:
     return ByteBpe(path)
@@ -209,9 +218,9 @@ def decode(df: DataFrame, tokenizer_path: str, ids: str = "ids", decoded: str =
     """Add the column `decoded`: the text that the ids stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tokenizer(tokenizer_path)
+        table = byte_table(tokenizer_path)
         for batch in slices(batches):
-            yield _replaced(batch, decoded, bpe.decode(batch.column(ids)))
+            yield _replaced(batch, decoded, table.decode(batch.column(ids)))
 
     return mapped(df, run, _with(df, decoded, T.StringType()))
 

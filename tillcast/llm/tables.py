@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.session import new_work_path, ship_package
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -127,16 +127,16 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_labelle
     joined = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("raw")).join(F.broadcast(sample), "doc_id")
     labelled = written(joined, "labelled-documents")
     chain = Chain(categories, {w: i for i, w in enumerate(telling_words(labelled, categories, WORDS_PER_CATEGORY))}, [])
-    schema = "features array<double>, labels array<double>, fold long"
+    schema = "features binary, labels array<double>, fold long"
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 << 20):
             known = [batch.column(c).cast(pa.float64()) for c in categories]
-            yield pa.RecordBatch.from_arrays([pa.array(chain.table(batch.column("raw").to_pylist()).tolist()), pa.array([list(r) for r in zip(*(c.to_pylist() for c in known))], pa.list_(pa.float64())), batch.column("fold")], ["features", "labels", "fold"])
+            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in chain.table(batch.column("raw").to_pylist()).astype(np.float32)], pa.binary()), pa.array([list(r) for r in zip(*(c.to_pylist() for c in known))], pa.list_(pa.float64())), batch.column("fold")], ["features", "labels", "fold"])
 
     folded = labelled.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)))
     rows = mapped(folded, featured, schema).toPandas()  # the bounded sample
-    x = np.array(rows["features"].tolist(), float).reshape(len(rows), len(chain.words) + 2)
+    x = np.frombuffer(b"".join(map(bytes, rows["features"])), np.float32).astype(float).reshape(len(rows), len(chain.words) + 2)
     y = np.array([[np.nan if v is None else v for v in r] for r in rows["labels"]], float).reshape(len(rows), len(categories))
     fold = rows["fold"].to_numpy()
     for i in range(len(categories)):
