@@ -121,6 +121,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, bits: bool =
             held = np.concatenate([held, np.frombuffer(b"".join(ids), "<u4")])
             yield from blocks(False)
         yield from blocks(True)
+        word_encoder(tokenizer_path).ids.clear()  # the worker may go on to other work
 
     order = ["doc_id", "tie"]
     ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("tie")).repartitionByRange(*order).sortWithinPartitions(*order)

@@ -30,7 +30,7 @@ from tillcast.llm.tables import mapped, slices, texts_of
 
 NO_MERGE = 1 << 60
 LONG_WORD = 200
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 
 # Unicode white space, spelled out because Python's \s also takes the separators U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -210,6 +210,7 @@ def encode(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "i
         bpe = tokenizer(tokenizer_path)
         for batch in slices(batches):
             yield _replaced(batch, ids, pa.array(bpe.encode(texts_of(batch.column(text))), pa.binary()))
+        bpe.words.clear()  # the worker may go on to other work
 
     return mapped(df, run, _with(df, ids, T.BinaryType()))
 
