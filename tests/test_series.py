@@ -113,3 +113,16 @@ def test_seasonal_naive_repeats_last_training_season(spark):
     assert errs["b"].n_test == 0 and errs["b"].mse is None
     whole = weekly.seasonal_naive_errors(split.where(F.col("k") == "a").drop("k")).collect()
     assert len(whole) == 1 and whole[0].n_test == 16 and abs(whole[0].mse - errs["a"].mse) < 1e-9
+
+
+def test_seasonal_differencing_does_not_depend_on_the_unit():
+    import numpy as np
+
+    from tillcast.functions import stats
+
+    rng = np.random.default_rng(5)
+    for _ in range(30):
+        y = 1000 + rng.standard_normal(90).cumsum() * 40 + rng.standard_normal(90) * 90
+        order, stat, _ = stats.seasonal_diffs(y)
+        smaller, same, _ = stats.seasonal_diffs(y / 100_000)
+        assert order == smaller and abs(stat - same) < 1e-6 * max(1, abs(stat))

@@ -100,3 +100,18 @@ def test_replayed_batch_is_read_once(spark):
     assert rows == [(0, "o1", 1.0), (0, "o2", 2.0), (1, "o2", 5.0)]
     latest = streams.latest_per_key(streams.read_batches(spark, target), ["order_id"], [streams.BATCH])
     assert sorted((r.order_id, r.v) for r in latest.collect()) == [("o1", 1.0), ("o2", 5.0)]
+
+
+def test_stream_reads_folder_tables_and_skips_unmarked_attempts(spark, tmp_path):
+    from tillcast.streaming import streams
+
+    # made-up responses, stored as a folder of part files
+    rows = spark.range(40).selectExpr("'weather' as source", "cast(2000 + id as int) as year", "500 as status",
+                                      "timestamp_ntz'2024-01-01 00:00:00' as fetched_at", "'{}' as body")
+    rows.repartition(3).write.parquet(f"{tmp_path}/in/api_responses.parquet")
+    target = f"{tmp_path}/out"
+    streams.ingest_responses(spark, f"{tmp_path}/in", target, f"{tmp_path}/state")
+    assert streams.read_rejects(spark, target).count() == 40
+    # an attempt cut short: half the rows, no mark, and the smallest name
+    streams.read_rejects(spark, target).limit(20).write.parquet(f"{target}/rejects/batch_id=0/attempt=a0")
+    assert streams.read_rejects(spark, target).count() == 40

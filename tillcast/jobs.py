@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of landed shop tables.
 
 Each function takes a session and the folder holding ``<table>.parquet``
-files and returns a lazy DataFrame; nothing runs until the caller writes or
-collects it.  They are thin compositions of the plans in :mod:`tillcast.plans`.
+files and returns a DataFrame.  Model fits and streams run first; the other jobs
+run when the caller writes or collects them.  They are thin compositions of the plans in :mod:`tillcast.plans`.
 """
 
 from __future__ import annotations
@@ -15,15 +15,9 @@ from .sources import responses as rs
 from .sources.tables import load_shop_tables
 
 
-_OPENED: dict = {}
-
-
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The shop tables of ``folder``, opened once per session (opening reads only file footers)."""
-    key = (id(spark), folder)
-    if key not in _OPENED:
-        _OPENED[key] = load_shop_tables(spark, folder)
-    return _OPENED[key]
+    """The shop tables of ``folder`` as they are now, files landed since the last job included."""
+    return load_shop_tables(spark, folder)
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +90,7 @@ def enrich_weather(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     days = t["purchases"].select(F.to_date("order_purchase_timestamp").alias("date")).distinct()
     weather = rs.weather_from_responses(t["api_responses"]).withColumn("has_weather", F.lit(True))
-    out = days.join(fx.bounded_broadcast(weather), "date", "left")
+    out = days.join(weather, "date", "left")
     return out.select("date", "temp", "cloudcover", "precip",
                       F.coalesce("has_weather", F.lit(False)).alias("has_weather"))
 
@@ -535,5 +529,5 @@ def weekly_promotion_share(spark: SparkSession, folder: str) -> DataFrame:
     return facts.groupBy(week_end("date").alias("week_end")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_orders"),
         F.avg(promo.cast("double")).alias("promotion_share"),
-        (F.sum(F.when(promo, F.col("payment_value")).otherwise(0)) / F.sum("payment_value")).cast("double")
+        F.try_divide(F.sum(F.when(promo, F.col("payment_value")).otherwise(0)), F.sum("payment_value")).cast("double")
         .alias("promotion_revenue_share"))

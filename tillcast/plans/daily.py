@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import bounded_broadcast
 from ..operators.metrics import MAPE_EPS
 from ..operators.windows import chronological_split, kfold_assign, minmax_inverse, minmax_scale, position, \
     sliding_windows
@@ -45,8 +44,10 @@ def category_first_seen(panel: DataFrame) -> DataFrame:
 
 def top_categories(panel: DataFrame, n: int = 12) -> DataFrame:
     """Panel rows of the first ``n`` categories by first appearance."""
-    keep = category_first_seen(panel).where(F.col("rank") <= n).select(KEY)
-    return panel.join(bounded_broadcast(keep), KEY, "left_semi").select(*panel.columns)
+    # the panel has a row a day and category, so one task can rank it without building it again
+    seen = panel.withColumn("_first", F.min("date").over(Window.partitionBy(KEY)))
+    ranked = seen.withColumn("_rank", F.dense_rank().over(Window.orderBy("_first", KEY)))
+    return ranked.where(F.col("_rank") <= n).select(*panel.columns)
 
 
 def scaled_panel(panel: DataFrame) -> DataFrame:

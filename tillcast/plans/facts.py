@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.categories import category_group
-from ..operators.joins import bounded_broadcast
 from ..operators.keyed import distinct_by_key, first_by_key
 from ..sources.responses import calendar_dates, weather_from_responses, WEATHER_COLUMNS
 
@@ -37,7 +36,7 @@ def recode_categories(category_names: DataFrame) -> DataFrame:
 
 def translated_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Products inner-joined to their translation; untranslated products are lost."""
-    return products.join(bounded_broadcast(recode_categories(category_names)),
+    return products.join(recode_categories(category_names),
                          "product_category_name", "inner")
 
 
@@ -57,7 +56,7 @@ def first_item_per_order(lines: DataFrame, products: DataFrame, category_names:
     first = first_line_per_order(lines)
     prod = products if product_columns is None else products.select("product_id", *product_columns)
     with_product = first.join(prod, "product_id", "left")
-    return with_product.join(bounded_broadcast(recode_categories(category_names)),
+    return with_product.join(recode_categories(category_names),
                              "product_category_name", "left")
 
 
@@ -121,14 +120,14 @@ def holiday_dates(holiday_calendar: DataFrame) -> DataFrame:
 
 def flag_holidays(df: DataFrame, holiday_calendar: DataFrame, date_col: str = "date") -> DataFrame:
     """Add ``is_holiday``: true when the date is in the calendar; never null, never changes row count."""
-    hol = bounded_broadcast(holiday_dates(holiday_calendar).withColumn("_hol", F.lit(True)))
+    hol = holiday_dates(holiday_calendar).withColumn("_hol", F.lit(True))
     return df.join(hol.withColumnRenamed("date", date_col), date_col, "left") \
         .withColumn("is_holiday", F.coalesce(F.col("_hol"), F.lit(False))).drop("_hol")
 
 
 def enrich_weather(df: DataFrame, weather: DataFrame, date_col: str = "date") -> DataFrame:
     """Left-join the day's weather on the exact date; uncovered days get nulls."""
-    w = bounded_broadcast(weather.select(*WEATHER_COLUMNS).withColumnRenamed("date", date_col))
+    w = weather.select(*WEATHER_COLUMNS).withColumnRenamed("date", date_col)
     return df.join(w, date_col, "left")
 
 
@@ -206,7 +205,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 def weather_coverage(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """Facts per year with complete, partial or no weather."""
-    has = bounded_broadcast(weather.select("date").withColumn("_has", F.lit(True)))
+    has = weather.select("date").withColumn("_has", F.lit(True))
     f = facts.join(has, "date", "left")
     complete = F.col("temp").isNotNull() & F.col("cloudcover").isNotNull() & F.col("precip").isNotNull()
     return f.groupBy(F.year("date").alias("year")).agg(

@@ -6,8 +6,8 @@ Sinks are written so that a restart never loses or doubles rows:
   commit log;
 * ``foreachBatch`` sinks write each micro-batch to a new folder
   ``<target>/batch_id=<n>/attempt=<id>``; nothing is ever replaced.  A batch
-  replayed after a failure writes the same rows under another attempt, and a
-  failed attempt commits no files, so readers keep one attempt per batch.
+  replayed after a failure writes the same rows under another attempt.  A mark
+  written last tells complete attempts; readers keep one of them per batch.
   Keyed tables are *merged on read*: the reader keeps, per key, the row of the
   latest batch (or latest ``fetched_at``), and :func:`compact` folds the
   batches into one snapshot when they pile up.
@@ -30,15 +30,16 @@ from ..sources.tables import SCHEMAS, load_shop_tables
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
+COMMITS = "_commits"
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>*.parquet`` in ``folder``) as they land."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob or f"{table}*.parquet")
+    """Stream ``table`` as it lands: files and folders of part files named ``<table>*.parquet`` in ``folder``."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob or table + '*.parquet'}")
 
 
 def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
@@ -46,7 +47,11 @@ def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     import uuid
 
     # the letter keeps partition discovery from reading an all-digit id as a number
-    df.write.parquet(f"{target.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}=a{uuid.uuid4().hex}")
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.parquet(f"{target.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+    # written last: readers ignore attempts without this mark
+    mark = df.sparkSession.range(1).select(F.lit(batch_id).cast("int").alias(BATCH), F.lit(attempt).alias(ATTEMPT))
+    mark.write.parquet(f"{target.rstrip('/')}/{COMMITS}/{attempt}")
 
 
 def _run(writer, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
@@ -59,13 +64,14 @@ def _run(writer, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
 
 
 def read_batches(spark: SparkSession, target: str, schema=None) -> DataFrame:
-    """Rows of every committed micro-batch, each batch once: the attempt with the smallest id.
+    """Rows of every committed micro-batch, each batch once: the marked attempt with the smallest id.
 
-    Replays of a batch hold identical rows, so any one attempt is the batch.
+    Replays of a batch hold identical rows, so any one complete attempt is the batch.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(target)
-    chosen = df.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    marks = spark.read.schema(f"{BATCH} int, {ATTEMPT} string").parquet(f"{target.rstrip('/')}/{COMMITS}/*")
+    chosen = marks.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
     return df.join(chosen, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
