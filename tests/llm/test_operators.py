@@ -181,3 +181,19 @@ def test_empty_tables(docs):
     for out in (bpe.round_trip(none, BYTE_BPE), bitplanes.read_documents(bitplanes.write_tokens(none, WORD_BPE, 2)), pii.find(none), bagminhash.near_duplicates(none),
                 ngrams.scores(none, F.lit(False)), fairmix.mixed_words(none, [1], 1.0), impact.search(vectors, F.lit(True)), nndescent.near_duplicates(vectors)):
         assert out.count() == 0
+
+
+def test_sketches_let_no_pair_at_the_threshold_go(spark):
+    rng = np.random.default_rng(5)
+    bags = []
+    for size in [5, 9, 50, 450, 9_000] * 40:
+        keys = rng.choice(2**32, size * 10 // 9 + 1, replace=False)
+        shared = math.ceil(0.8 * len(keys))  # the union is all keys, so the pair is just at 0.8
+        cut = (len(keys) - shared) // 2
+        bags += [keys[: shared + cut], np.concatenate([keys[:shared], keys[shared + cut :]])]
+    rows = [(i, np.sort(b).astype("<u4").tobytes()) for i, b in enumerate(bags)]
+    found = dict(bagminhash.sketches(spark.createDataFrame(rows, "doc_id long, bag binary")).collect())
+    table = np.array([np.frombuffer(found[i], np.uint8) for i in range(len(rows))])
+    first = np.arange(0, len(rows), 2)
+    assert bagminhash._close(table, first, first + 1).all()
+    assert not bagminhash._close(table, first, np.roll(first, -1)).any()

@@ -12,8 +12,9 @@ Signatures are banded to find candidates.  Documents with equal multisets form o
 and a class takes part as its smallest document.  Inside a bucket of a band signatures are compared in the
 task, and only each class's most similar partners leave it, to be verified by the exact overlap of the two
 multisets.  A second pass takes every promising pair of a bucket whose classes are still in different groups,
-so a large group costs a few pairs a member, and no link between groups is left untested.  Buckets of more than
-`PART` classes are compared in parts, which differ from band to band.
+so a large group costs a few pairs a member, and no link between groups is left untested.  There a finer sketch
+decides which pairs leave the bucket, or two large groups that are somewhat alike would send all pairs between
+them.  Buckets of more than `PART` classes are compared in parts, which differ from band to band.
 
 Null, empty and blank texts have no shingles and stand alone.  Rows with equal ids count as one document.
 """
@@ -39,6 +40,8 @@ PRIME = 0x9E3779B97F4A7C15
 PARTNERS = 4
 PART = 4096
 LIKELY = 0.66  # 0.8 less about four standard errors of a signature's estimate
+BINS = 1024
+CLOSE = 0.74  # 0.8 less more than four standard errors of a sketch's estimate
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -193,30 +196,62 @@ def similarities(pairs: DataFrame, bag_of: DataFrame) -> DataFrame:
     return mapped(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y"), run, "a long, b long, similarity double")
 
 
-def _compared(ids: np.ndarray, registers: np.ndarray, groups: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Promising pairs of different groups and their estimates; with `most`, only each class's best partners."""
+def sketches(bag_of: DataFrame) -> DataFrame:
+    """(doc_id, sketch): a byte of the least hash in each of `BINS` ranges of hashes, 0 where there is none.
+
+    A short document has hardly two hashes in a range, so its estimates are nearly exact.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = np.zeros((batch.num_rows, BINS), np.uint8)
+            for row, bag in zip(table, batch.column("bag").to_pylist()):
+                keys = np.frombuffer(bag, "<u4")
+                places, first = np.unique(keys // (2**32 // BINS), return_index=True)
+                row[places] = keys[first] % 255 + 1
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([row.tobytes() for row in table], pa.binary())], ["doc_id", "sketch"])
+
+    return mapped(bag_of.select("doc_id", "bag"), run, "doc_id long, sketch binary")
+
+
+def _close(table: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs (a, b) of rows of a table of sketches may reach the threshold."""
+    out = np.zeros(len(a), bool)
+    for start in range(0, len(a), 4096):
+        x, y = table[a[start : start + 4096]], table[b[start : start + 4096]]
+        out[start : start + 4096] = ((x == y) & (x > 0)).sum(1) >= CLOSE * ((x | y) > 0).sum(1)
+    return out
+
+
+def _compared(registers: np.ndarray, groups: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Promising pairs of rows of different groups and their estimates; with `most`, only each row's best partners."""
     left, right, estimates = [], [], []
-    for start in range(0, len(ids), 64):
+    for start in range(0, len(groups), 64):
         here = slice(start, start + 64)
         alike = (registers[here, None] == registers).mean(2)
         alike[groups[here, None] == groups] = 0
-        if most and len(ids) > most:
+        if most and len(groups) > most:
             alike[alike < np.partition(alike, -most, axis=1)[:, -most, None]] = 0
         a, b = np.nonzero(alike >= LIKELY)
-        left.append(ids[a + start])
-        right.append(ids[b])
+        left.append(a + start)
+        right.append(b)
         estimates.append(alike[a, b])
     return np.concatenate(left), np.concatenate(right), np.concatenate(estimates)
 
 
 def candidates(members: DataFrame, most: int | None) -> DataFrame:
-    """Pairs (a, b) to verify among the members (band, doc_id, group, registers) of each bucket."""
+    """Pairs (a, b) to verify among the members (band, doc_id, group, registers and, if given, sketch) of each bucket."""
+    columns = ["band", "doc_id", "group", "registers", *(["sketch"] if "sketch" in members.columns else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: list) -> pa.RecordBatch:
-            _, ids, groups, registers = zip(*rows)
-            table = np.frombuffer(b"".join(registers), np.uint8).reshape(len(ids), -1)
-            return pa.RecordBatch.from_arrays(list(map(pa.array, _compared(np.array(ids), table, np.array(groups), most))), ["a", "b", "alike"])
+            _, ids, groups, *tables = zip(*rows)
+            registers, *sketch = (np.frombuffer(b"".join(t), np.uint8).reshape(len(ids), -1) for t in tables)
+            a, b, alike = _compared(registers, np.array(groups), most)
+            if sketch:
+                close = _close(sketch[0], a, b)
+                a, b, alike = a[close], b[close], alike[close]
+            return pa.RecordBatch.from_arrays([*(pa.array(np.array(ids)[x]) for x in (a, b)), pa.array(alike)], ["a", "b", "alike"])
 
         rows: list = []
         for batch in batches:
@@ -228,7 +263,7 @@ def candidates(members: DataFrame, most: int | None) -> DataFrame:
         if rows:
             yield pairs(rows)
 
-    ordered = members.select("band", "doc_id", "group", "registers").repartition("band").sortWithinPartitions("band", F.xxhash64("doc_id", "band"))
+    ordered = members.select(columns).repartition("band").sortWithinPartitions("band", F.xxhash64("doc_id", "band"))
     found = mapped(ordered, run, "a long, b long, alike double")
     if most:  # over all bands
         best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("alike"), "b"))
@@ -253,7 +288,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     groups = components(links)
     grouped = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
     apart = grouped.join(grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("band"), "band")
-    rest = candidates(apart, None).join(pairs, ["a", "b"], "left_anti")
+    rest = candidates(apart.join(sketches(bag_of), "doc_id"), None).join(pairs, ["a", "b"], "left_anti")
     more = written(similarities(rest, bag_of).where(F.col("similarity") >= threshold), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
