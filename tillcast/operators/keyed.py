@@ -1,8 +1,8 @@
-"""Keep-first-per-key as a hash aggregate.
+"""Keep-first-per-key as an aggregate.
 
 ``min(struct(order_col, ...))`` picks the whole row with the lowest ordering
-value per key.  It is an ordinary aggregate, so Spark combines map-side
-before the shuffle and never sorts a partition; the struct compares its
+value per key.  Spark combines rows of a key before the shuffle, sorting each
+partition by key on both sides of it; the struct compares its
 fields left to right, which makes the choice deterministic even when the
 ordering column ties (remaining fields break the tie).
 """

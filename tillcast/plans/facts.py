@@ -2,12 +2,12 @@
 category group, promotion flag, day weather and holiday flag.
 
 Plan shape.  Purchases, first payments and first items are all keyed by
-``order_id``; each is a hash aggregate, so the three meet in co-partitioned
-joins.  The first item is chosen *before* any join, so a later translated
+``order_id``; each is an aggregate by that key, so the three meet in
+co-partitioned joins.  The first item is chosen *before* any join, so a later translated
 item never replaces an untranslated first one.  Category translations,
-weather days and holiday dates are small and fixed in size; they are
-broadcast behind a row-count check.  Products grow with the data and are
-joined by a shuffle (adaptive execution splits the hot product's partition).
+weather days and holiday dates are small; Spark broadcasts them if their
+measured size allows it.  Products grow with the data and are joined by a
+shuffle then (adaptive execution splits the hot product's partition).
 
 The null drop is written as explicit ``isNotNull`` predicates, which lets the
 optimizer turn the left joins into inner joins and push the checks into the

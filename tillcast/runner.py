@@ -27,8 +27,8 @@ def build_fact_tables(spark: SparkSession, in_folder: str, out_folder: str) -> d
 
     Writes ``weather``, ``holidays``, ``rejected_responses`` (the retry queue),
     ``quarantine/<table>__<rule>``, ``order_facts`` (partitioned by year) and
-    ``stage_counts``.  The fact table's own row count is gathered while it is
-    written, through an observation, rather than by a second pass.
+    ``stage_counts``.  The stage counts take a second pass over the inputs; the
+    rows counted while the facts are written must agree with them.
     """
     out = out_folder.rstrip("/")
     t = load_shop_tables(spark, in_folder)
