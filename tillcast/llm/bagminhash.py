@@ -14,7 +14,8 @@ task, and only each class's most similar partners leave it, to be verified by th
 multisets.  A second pass takes every promising pair of a bucket whose classes are still in different groups,
 so a large group costs a few pairs a member, and no link between groups is left untested.  There a finer sketch
 decides which pairs leave the bucket, or two large groups that are somewhat alike would send all pairs between
-them.  Buckets of more than `PART` classes are compared in parts, which differ from band to band.
+them.  Buckets of more than `PART` classes are spread over tasks: the first pass compares them in parts, the
+second one in tiles that bring every pair of different groups together.
 
 Null, empty and blank texts have no shingles and stand alone.  Rows with equal ids count as one document.
 """
@@ -239,56 +240,110 @@ def _compared(registers: np.ndarray, groups: np.ndarray, most: int | None) -> tu
     return np.concatenate(left), np.concatenate(right), np.concatenate(estimates)
 
 
-def candidates(members: DataFrame, most: int | None) -> DataFrame:
-    """Pairs (a, b) to verify among the members (band, doc_id, group, registers and, if given, sketch) of each bucket."""
-    columns = ["band", "doc_id", "group", "registers", *(["sketch"] if "sketch" in members.columns else [])]
+def candidates(members: DataFrame, schema: str, choose) -> DataFrame:
+    """Pairs that `choose(columns)` finds among the members of each tile (band, tile) of a bucket.
+
+    Each tile is read by one task, whole.  The tile number keeps this shuffle apart from joins on the band before
+    it: Spark would drop a shuffle that repeats theirs, and adaptive execution may split a bucket of those.
+    """
+    names = members.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: list) -> pa.RecordBatch:
-            _, ids, groups, *tables = zip(*rows)
-            registers, *sketch = (np.frombuffer(b"".join(t), np.uint8).reshape(len(ids), -1) for t in tables)
-            a, b, alike = _compared(registers, np.array(groups), most)
-            if sketch:
-                close = _close(sketch[0], a, b)
-                a, b, alike = a[close], b[close], alike[close]
-            return pa.RecordBatch.from_arrays([*(pa.array(np.array(ids)[x]) for x in (a, b)), pa.array(alike)], ["a", "b", "alike"])
+            found = choose(dict(zip(names, zip(*rows))))
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in found], [field.split()[0] for field in schema.split(", ")])
 
         rows: list = []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if rows and (row[0] != rows[-1][0] or len(rows) == PART):
+                if rows and row[:2] != rows[-1][:2]:
                     yield pairs(rows)
                     rows = []
                 rows.append(row)
         if rows:
             yield pairs(rows)
 
-    ordered = members.select(columns).repartition("band").sortWithinPartitions("band", F.xxhash64("doc_id", "band"))
-    found = mapped(ordered, run, "a long, b long, alike double")
-    if most:  # over all bands
-        best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("alike"), "b"))
-        found = found.distinct().withColumn("n", best).where(F.col("n") <= most)
+    return mapped(members.repartition("band", "tile").sortWithinPartitions("band", "tile"), run, schema)
+
+
+def _table(rows: tuple) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
+
+
+def best_partners(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each class and its `PARTNERS` most similar ones over all bands."""
+
+    def choose(rows: dict) -> tuple:
+        ids = np.array(rows["doc_id"])
+        a, b, alike = _compared(_table(rows["registers"]), ids, PARTNERS)
+        return ids[a], ids[b], alike
+
+    tile = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("n") / PART)).alias("tile")
+    found = candidates(buckets.select("band", tile, "doc_id", "registers"), "a long, b long, alike double", choose)
+    best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("alike"), "b"))
+    found = found.distinct().withColumn("n", best).where(F.col("n") <= PARTNERS)
     return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def tiled(grouped: DataFrame) -> DataFrame:
+    """Members (band, doc_id, group) of buckets with several groups, dealt to tiles where all pairs of groups meet.
+
+    A bucket of up to `PART` members is one tile.  In a larger one, members of its largest group are cut into
+    `p` blocks and all others into `q`; each block of the others meets each block of either kind in a tile.
+    Members of the largest group never meet each other, so a huge group is sent `q` times, which is mostly once.
+    """
+    sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band").agg(F.sum("n").alias("all"), F.max(F.struct("n", "group")).alias("main"))
+    row = grouped.join(sizes.where("main.n < all"), "band")
+    row = row.withColumn("p", F.ceil(F.col("main.n") / PART)).withColumn("q", F.ceil((F.col("all") - F.col("main.n")) / PART))
+    inside = F.col("group") == F.col("main.group")
+    row = row.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.when(inside, F.col("p")).otherwise(F.col("q"))))
+    p, q, block = F.col("p"), F.col("q"), F.col("block")
+    others, mains = F.sequence(F.lit(0).cast("long"), q - 1), F.sequence(q, q + p - 1)
+    met = F.concat(F.transform(others, lambda i: F.least(i, block) * (p + q) + F.greatest(i, block)), F.transform(mains, lambda i: block * (p + q) + i))
+    tiles = F.when(F.col("all") <= PART, F.array(F.lit(0).cast("long"))).when(inside, F.transform(others, lambda i: i * (p + q) + q + block)).otherwise(met)
+    return row.select("band", F.explode(tiles).alias("tile"), *(c for c in grouped.columns if c != "band"))
+
+
+def pairs_between_groups(grouped: DataFrame, classes: DataFrame, bag_of: DataFrame) -> DataFrame:
+    """All pairs (a, b) of classes in different groups that share a bucket and may reach the threshold.
+
+    A pair leaves the first of its common buckets only.
+    """
+
+    def choose(rows: dict) -> tuple:
+        ids, bands = np.array(rows["doc_id"]), np.array(rows["bands"])
+        a, b, _ = _compared(_table(rows["registers"]), np.array(rows["group"]), None)
+        a, b = a[ids[a] > ids[b]], b[ids[a] > ids[b]]
+        first = np.zeros(len(a), bool)
+        for start in range(0, len(a), 4096):
+            here = slice(start, start + 4096)
+            same = bands[a[here]] == bands[b[here]]
+            first[here] = bands[a[here], same.argmax(1)] == rows["band"][0]
+        a, b = a[first], b[first]
+        close = _close(_table(rows["sketch"]), a, b)
+        return ids[a[close]], ids[b[close]]
+
+    members = tiled(grouped).join(sketches(bag_of), "doc_id").join(classes.select("doc_id", "bands"), "doc_id")
+    return candidates(members.select("band", "tile", "doc_id", "group", "registers", "sketch", "bands"), "a long, b long", choose).distinct()
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per document: the smallest document of its group, and whether it is that document."""
     sizes = written(signed(docs), "signatures")
     bag = ["bag", "bag2", "size"]
     classes = written(sizes.groupBy(*bag).agg(F.min_by(F.struct("doc_id", "bands", "registers"), "doc_id").alias("first")).select(*bag, "first.*"), "classes")
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = written(banded.join(shared, "band").join(classes.select("doc_id", "registers"), "doc_id"), "buckets")
     some = buckets.select("doc_id").distinct()
     # the ids grow with the documents, so they are never broadcast
     bag_of = written(bags(docs.select("doc_id", "text").join(some.hint("merge"), "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "bags")
 
-    pairs = written(candidates(buckets.withColumn("group", F.col("doc_id")), PARTNERS), "candidates")
+    pairs = written(best_partners(buckets), "candidates")
     links = written(similarities(pairs, bag_of).where(F.col("similarity") >= threshold), "links")
     groups = components(links)
-    grouped = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
-    apart = grouped.join(grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("band"), "band")
-    rest = candidates(apart.join(sketches(bag_of), "doc_id"), None).join(pairs, ["a", "b"], "left_anti")
+    grouped = buckets.drop("n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")).drop("component")
+    rest = pairs_between_groups(grouped, classes, bag_of).join(pairs, ["a", "b"], "left_anti")
     more = written(similarities(rest, bag_of).where(F.col("similarity") >= threshold), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
