@@ -80,7 +80,9 @@ def _bag(text: str | None) -> Counter:
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
 
 
-def test_near_duplicate_groups_equal_brute_force(spark, docs):
+@pytest.mark.parametrize("part", [bagminhash.PART, 4])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(bagminhash, "PART", part)
     rng = random.Random(1)
     texts = list(ODD_TEXTS)
     for _ in range(12):
@@ -183,6 +185,19 @@ def test_empty_tables(docs):
         assert out.count() == 0
 
 
+def test_tiles_bring_all_pairs_of_different_groups_together(spark, monkeypatch):
+    monkeypatch.setattr(bagminhash, "PART", 5)
+    groups = {1: [1] * 40 + [2] * 3 + [3], 2: [4] * 9 + list(range(10, 21)), 3: [5] * 30, 4: [6, 7, 7]}  # of the members of each band
+    rows = [(band, 100 * band + i, group) for band, members in groups.items() for i, group in enumerate(members)]
+    tiles: dict[tuple, list] = {}
+    for band, tile, doc_id, group in bagminhash.tiled(spark.createDataFrame(rows, "band long, doc_id long, group long")).collect():
+        tiles.setdefault((band, tile), []).append((doc_id, group))
+    met = {(a, b) for members in tiles.values() for a, x in members for b, y in members if a < b and x != y}
+    assert met == {(a, b) for i, a, x in rows for j, b, y in rows if i == j and a < b and x != y}
+    assert sum(map(len, tiles.values())) < 8 * len(rows)
+    assert all(band != 3 for band, _ in tiles)
+
+
 def test_sketches_let_no_pair_at_the_threshold_go(spark):
     rng = np.random.default_rng(5)
     bags = []
