@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tillcast.plans import facts as fx
 from tillcast.plans import daily, weekly
 from tillcast.sources import responses as rs
@@ -48,6 +50,19 @@ def test_null_in_unused_column_drops_order(spark):
     assert set(facts_by_id(spark, t)) == {"o2"}
 
 
+def test_same_extra_column_in_several_tables(spark):
+    t = base(spark)
+    for name in ("purchases", "purchase_payments", "purchase_lines", "products"):
+        t[name] = t[name].withColumn("note", F.lit(name))
+    joined = fx.joined_orders(t)
+    assert {c: joined.first()[c] for c in joined.columns if c.endswith("note")} == {
+        "note": "purchases", "purchase_payments_note": "purchase_payments",
+        "purchase_lines_note": "purchase_lines", "products_note": "products"}
+    assert set(facts_by_id(spark, t)) == {"o1", "o2"}
+    t["purchase_payments"] = t["purchase_payments"].withColumn("note", F.when(F.col("order_id") == "o1", "seen"))
+    assert set(facts_by_id(spark, t)) == {"o1"}
+
+
 def test_repeated_rows_count_once(spark):
     t = base(spark, purchases=[order("o1", "2017-03-01 10:00:00")] * 3 + [order("o2", "2017-03-02 11:00:00")],
              payments=[payment("o1", 1, 30)] * 2 + [payment("o1", 2, 70), payment("o2", 1, 50)])

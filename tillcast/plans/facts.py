@@ -69,6 +69,16 @@ def orders_with_first_payment(purchases: DataFrame, payments: DataFrame) -> Data
     return distinct_purchases(purchases).join(first_payment_per_order(payments), "order_id", "left")
 
 
+def with_distinct_names(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables with no column name in two of them but the join keys; a later table's copy gets its table's name in front."""
+    keys, seen, out = {"order_id", "product_id", "product_category_name"}, set(), dict(t)
+    for name in ("purchases", "purchase_payments", "purchase_lines", "products"):
+        own = [c for c in t[name].columns if c.lower() not in keys]
+        out[name] = t[name].withColumnsRenamed({c: f"{name}_{c}" for c in own if c.lower() in seen})
+        seen |= {c.lower() for c in own}
+    return out
+
+
 def order_parts(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The per-order pieces joined to each purchase: first payment and first item (with product)."""
     pay = first_payment_per_order(t["purchase_payments"])
@@ -102,6 +112,7 @@ def joined_orders(t: dict[str, DataFrame]) -> DataFrame:
     All columns of every input are kept (join keys once), in the order:
     purchase, payment, line, product, translation, group.
     """
+    t = with_distinct_names(t)
     pay, item = order_parts(t)
     return join_parts(t["purchases"], pay, item, *part_columns(t))
 

@@ -131,7 +131,7 @@ def upsert_order_facts(spark: SparkSession, source: str, tables_folder: str, tar
                        work: str, until_caught_up: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Turn each arriving purchase into its fact row and upsert it into ``target`` by order_id."""
-    tables = load_shop_tables(spark, tables_folder)
+    tables = fx.with_distinct_names(load_shop_tables(spark, tables_folder))
     parts = prepare_fact_inputs(spark, tables, work)
     line_cols, prod_cols = fx.part_columns(tables)
 
@@ -156,7 +156,7 @@ def weekly_revenue_stream(spark: SparkSession, source: str, tables_folder: str,
     count); the weekly sums are a second stateful aggregate, emitted whole
     each batch and written as that batch's snapshot.
     """
-    tables = load_shop_tables(spark, tables_folder)
+    tables = fx.with_distinct_names(load_shop_tables(spark, tables_folder))
     pay, item = fx.order_parts(tables)
     pay, item = _store(spark, pay, work, "pay"), _store(spark, item, work, "item")
     line_cols, prod_cols = fx.part_columns(tables)
