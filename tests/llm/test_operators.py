@@ -150,6 +150,31 @@ def test_vector_search_and_links_equal_brute_force(spark):
     assert all(found[i]["component_id"] == i and found[i]["kept"] for i in range(900, 905))
 
 
+def _links(spark, vectors: np.ndarray) -> list[tuple[int, int]]:
+    """Links and component of each vector, in order of ids."""
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    return [(r["n_links"], r["component_id"]) for r in nndescent.near_duplicates(table).orderBy("vec_id").collect()]
+
+
+def test_groups_of_copies_just_above_the_threshold_are_linked(spark, monkeypatch):
+    # groups of a few vectors, so that hyperplanes part most pairs
+    monkeypatch.setattr(nndescent, "GROUP", 16)
+    rng = np.random.default_rng(7)
+    first = rng.standard_normal((40, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = rng.standard_normal((40, 32))
+    aside -= (aside * first).sum(1, keepdims=True) * first
+    second = 0.932 * first + math.sqrt(1 - 0.932**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([np.repeat(first, 12, 0), np.repeat(second, 12, 0)])
+    assert _links(spark, vectors) == [(23, i % 480 // 12 * 12) for i in range(960)]
+
+
+def test_a_chain_of_links_is_one_component(spark):
+    # in order of angles the ids are 0, 2, 3, 1: the middle link joins two vectors that each have a smaller partner
+    angles = np.radians([0, 60, 20, 40])
+    assert _links(spark, np.stack([np.cos(angles), np.sin(angles)], 1)) == [(1, 0), (1, 0), (2, 0), (2, 0)]
+
+
 def test_chat_layouts_give_the_same_turns_and_read_back(spark):
     nasty = "a\\</turn>\n\n</turn>\n<turn user>\\\\"
     records = spark.createDataFrame([

@@ -2,11 +2,13 @@
 
 Each vector keeps a list of its nearest neighbours among those of its label.  The lists start from groups
 that random hyperplanes cut out, and improve by comparing the neighbours of a vector with each other: a
-neighbour's neighbour is likely a neighbour.  Every comparison at or above the threshold also leaves a link
-to the smallest vector it reaches, so a list full of copies loses no connection.  Lists that are full at the
-threshold are then enlarged to the whole connected group: all members are compared in blocks and counted,
-never written out as pairs.  An audit compares a few vectors with all others and asks for further rounds
-while too many links are missing.
+neighbour's neighbour is likely a neighbour.  Vectors found at or above the threshold form a group, and each
+task links all members it sees of one.  A list full of copies would hide what lies behind them, so each list
+also holds the best neighbour in each of the nearest other groups.  Exact copies take part as one vector.
+
+An audit compares a few vectors with all others and asks for further rounds, each with new hyperplanes, while
+too many links are missing.  All members of a group are then compared in blocks and their links counted, never
+written out as pairs.
 
 Vectors that are null, zero or hold null or non-finite components link with nothing, nor do null labels.
 Vectors of different lengths never link.  Rows with equal ids are taken as one vector repeated.
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import components
@@ -48,48 +50,64 @@ def unit_vectors(rows: DataFrame) -> DataFrame:
     return mapped(usable.select("vec_id", F.col("label").cast("long").alias("label"), "embedding"), run, "vec_id long, label long, vector binary")
 
 
-def _groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors of each run of equal keys (first column), `most` rows at a time."""
-    ids, vectors, key = [], [], None
+def _groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, components and vectors of each run of equal keys (first column), `most` rows at a time."""
+    ids, comps, vectors, key = [], [], [], None
     for batch in batches:
-        for k, i, v in zip(*(c.to_pylist() for c in batch.columns)):
+        for k, i, c, v in zip(*(c.to_pylist() for c in batch.columns)):
             if ids and (k != key or len(ids) == most or len(v) != len(vectors[-1])):
-                yield np.array(ids), np.frombuffer(b"".join(vectors)).reshape(len(ids), -1)
-                ids, vectors = [], []
+                yield np.array(ids), np.array(comps), np.frombuffer(b"".join(vectors)).reshape(len(ids), -1)
+                ids, comps, vectors = [], [], []
             key = k
             ids.append(i)
+            comps.append(c)
             vectors.append(v)
     if ids:
-        yield np.array(ids), np.frombuffer(b"".join(vectors)).reshape(len(ids), -1)
+        yield np.array(ids), np.array(comps), np.frombuffer(b"".join(vectors)).reshape(len(ids), -1)
+
+
+def _smallest_reached(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Position of the smallest id that each vector reaches over links."""
+    order = np.argsort(ids, kind="stable")
+    rank = np.argsort(order)
+    while True:
+        least = np.minimum(rank, np.where(linked, rank, len(ids)).min(1))
+        if (least == rank).all():
+            return order[rank]
+        rank = least
 
 
 def compared(members: DataFrame, threshold: float, most: int = GROUP) -> DataFrame:
-    """Compare the members (key, vec_id, vector) of each group with each other: best neighbours and links."""
+    """Compare the members (key, vec_id, component, vector) of each key with each other: best neighbours and links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, vectors in _groups(batches, most):
+        for ids, comps, vectors in _groups(batches, most):
             if len(ids) < 2:
                 continue
             cosines = vectors @ vectors.T
-            np.fill_diagonal(cosines, -2)
             cosines[ids[:, None] == ids] = -2
-            near = min(LIST, len(ids) - 1)
-            best = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
-            a, b = np.repeat(np.arange(len(ids)), near), best.ravel()
+            near, every = min(LIST, len(ids) - 1), np.arange(len(ids))
             linked = cosines >= threshold
-            smallest = np.where(linked, ids, np.iinfo(np.int64).max).min(1)
-            has = linked.any(1)
-            where = {i: n for n, i in enumerate(ids.tolist())}
-            to = np.array([where[i] for i in smallest[has].tolist()], int)
-            rows = np.concatenate([a, np.flatnonzero(has)]), np.concatenate([b, to])
-            kind = np.repeat([False, True], [len(a), len(to)])
-            use = cosines[rows] > -2
-            yield pa.RecordBatch.from_arrays([pa.array(ids[rows[0]][use]), pa.array(ids[rows[1]][use]), pa.array(cosines[rows][use]), pa.array(kind[use])], ["a", "b", "cosine", "linked"])
-
-    return mapped(members.repartition("key").sortWithinPartitions("key", F.length("vector"), F.xxhash64("vec_id", "key")).select("key", "vec_id", "vector"), run, NEIGHBOURS)
-
-
-def _first_groups(vectors: DataFrame, n: int) -> DataFrame:
+            to = _smallest_reached(ids, linked)
+            has = np.flatnonzero(to != every)
+            best = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
+            a, b = [np.repeat(every, near)], [best.ravel()]
+            kinds, comps = np.unique(comps, return_inverse=True)
+            if len(kinds) < len(ids):
+                others = np.where(comps[:, None] == comps, -2, cosines)
+                for _ in range(min(LIST, len(kinds) - 1)):
+                    b.append(others.argmax(1))
+                    a.append(every)
+                    others[comps[b[-1]][:, None] == comps] = -2
+            a, b = np.concatenate([*a, has]), np.concatenate([*b, to[has]])
+            kind = np.arange(len(a)) >= len(a) - len(has)
+            use = kind | (cosines[a, b] > -2)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a][use]), pa.array(ids[b][use]), pa.array(cosines[a, b][use]), pa.array(kind[use])], ["a", "b", "cosine", "linked"])
+
+    return mapped(members.repartition("key").sortWithinPartitions("key", F.length("vector"), F.xxhash64("vec_id", "key")).select("key", "vec_id", "component", "vector"), run, NEIGHBOURS)
+
+
+def _cut_out(vectors: DataFrame, n: int, seed: int) -> DataFrame:
     """Put each vector into one group for each tree, by the sides of random hyperplanes it lies on."""
     bits = max(0, int(np.log2(max(n, 1) / (GROUP / 2))))
 
@@ -100,22 +118,27 @@ def _first_groups(vectors: DataFrame, n: int) -> DataFrame:
             for label, vector in zip(batch.column("label").to_pylist(), batch.column("vector").to_pylist()):
                 v = np.frombuffer(vector)
                 if len(v) not in planes:
-                    planes[len(v)] = np.random.default_rng(len(v)).standard_normal((TREES, bits, len(v)))
+                    planes[len(v)] = np.random.default_rng([len(v), seed]).standard_normal((TREES, bits, len(v)))
                 sides = (planes[len(v)] @ v > 0) @ (1 << np.arange(bits)) if bits else np.zeros(TREES, int)
                 keys.append([f"{label}/{tree}/{side}" for tree, side in enumerate(sides.tolist())])
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"), pa.array(keys, pa.list_(pa.string()))], ["vec_id", "vector", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("component"), batch.column("vector"), pa.array(keys, pa.list_(pa.string()))], ["vec_id", "component", "vector", "keys"])
 
-    placed = mapped(vectors, run, "vec_id long, vector binary, keys array<string>").select("vec_id", "vector", F.explode("keys").alias("side"))
+    placed = mapped(vectors, run, "vec_id long, component long, vector binary, keys array<string>").select("vec_id", "component", "vector", F.explode("keys").alias("side"))
     sizes = placed.groupBy("side").agg(F.count("*").alias("size"))
-    part = F.pmod(F.xxhash64("vec_id", "side"), F.ceil(F.col("size") / GROUP))  # large groups are dealt out anew in each tree
-    return placed.join(sizes, "side").select(F.xxhash64("side", part).alias("key"), "vec_id", "vector")
+    part = F.pmod(F.xxhash64("vec_id", "side", F.lit(seed)), F.ceil(F.col("size") / GROUP))  # large groups are dealt out anew in each tree
+    return placed.join(sizes, "side").select(F.xxhash64("side", part).alias("key"), "vec_id", "component", "vector")
 
 
-def _best(found: DataFrame) -> DataFrame:
-    """Each vector's list: its best neighbours so far."""
-    entry = F.struct(F.col("cosine"), F.col("b"))
-    top = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).groupBy("a").agg(F.slice(F.sort_array(F.collect_list(entry), False), 1, LIST).alias("list"))
-    return top.select("a", F.explode("list").alias("e")).select("a", "e.b", "e.cosine")
+def _best(found: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each vector's list: its best neighbours so far, and the best one in each of the nearest other groups."""
+    pairs = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    for end in "a", "b":
+        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    order = [F.desc("cosine"), F.col("b")]
+    nearest = Window.partitionBy("a").orderBy(*order)
+    ranked = pairs.withColumn("first", (F.row_number().over(Window.partitionBy("a", "group_b").orderBy(*order)) == 1) & (F.col("group_a") != F.col("group_b")))
+    ranked = ranked.withColumn("n", F.row_number().over(nearest)).withColumn("nth", F.sum(F.col("first").cast("int")).over(nearest.rowsBetween(Window.unboundedPreceding, 0)))
+    return ranked.where((F.col("n") <= LIST) | F.col("first") & (F.col("nth") <= LIST)).select("a", "b", "cosine")
 
 
 def _missing(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
@@ -142,23 +165,23 @@ def _missing(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
 
 
 def _counted(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Links of each grouped vector: all members of a group compared in blocks, only counts kept."""
-    members = vectors.join(groups, vectors["vec_id"] == groups["node"]).select("component", "label", "vec_id", "vector")
+    """Links of each grouped vector, copies included: all members of a group compared in blocks, only counts kept."""
+    members = vectors.join(groups, vectors["vec_id"] == groups["node"]).select("component", "copies", "vec_id", "vector")
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     # a block meets every block of its group once: its rows go to each meeting
     every = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least("block", o).alias("x"), F.greatest("block", o).alias("y"))))
-    met = dealt.withColumn("m", every).select(F.xxhash64("component", "m.x", "m.y").alias("key"), "vec_id", "vector", "label", (F.col("block") == F.col("m.x")).alias("left"), (F.col("m.x") == F.col("m.y")).alias("same"))
+    met = dealt.withColumn("m", every).select(F.xxhash64("component", "m.x", "m.y").alias("key"), "vec_id", "vector", "copies", (F.col("block") == F.col("m.x")).alias("left"), (F.col("m.x") == F.col("m.y")).alias("same"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counts(rows: list) -> pa.RecordBatch:
-            _, ids, vectors, labels, left, same = map(list, zip(*rows))
-            ids, table, left = np.array(ids), np.frombuffer(b"".join(vectors)).reshape(len(ids), -1), np.array(left)
+            _, ids, vectors, copies, left, same = map(list, zip(*rows))
+            ids, copies, table, left = np.array(ids), np.array(copies), np.frombuffer(b"".join(vectors)).reshape(len(ids), -1), np.array(left)
             if same[0]:
                 linked = (table @ table.T >= threshold) & (ids[:, None] != ids)
-                return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked.sum(1))], ["vec_id", "n"])
+                return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ copies + copies - 1)], ["vec_id", "n"])
             linked = table[left] @ table[~left].T >= threshold
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([ids[left], ids[~left]])), pa.array(np.concatenate([linked.sum(1), linked.sum(0)]))], ["vec_id", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([ids[left], ids[~left]])), pa.array(np.concatenate([linked @ copies[~left], copies[left] @ linked]))], ["vec_id", "n"])
 
         rows: list = []
         for batch in batches:
@@ -175,19 +198,30 @@ def _counted(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFra
 
 def near_duplicates(rows: DataFrame, threshold: float = 0.93, least_rounds: int = 1, most_rounds: int = 8) -> DataFrame:
     """One row per vector of (vec_id, embedding, label): its links, its component and whether it is kept."""
-    vectors = written(unit_vectors(rows).dropDuplicates(["vec_id"]), "unit-vectors")
-    found = written(compared(_first_groups(vectors, vectors.count()), threshold), "neighbours")
-    links = found.where("linked")
-    for n in range(1, most_rounds + 1):
-        lists = _best(found.where("not linked"))
+    every = written(unit_vectors(rows).dropDuplicates(["vec_id"]), "unit-vectors")
+    vectors = written(every.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
+    n = vectors.count()
+
+    def grouped(groups: DataFrame) -> DataFrame:
+        return vectors.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").withColumn("component", F.coalesce("component", "vec_id"))
+
+    found = written(compared(_cut_out(vectors.withColumn("component", F.col("vec_id")), n, 0), threshold), "neighbours")
+    links = found.where("linked").select("a", "b")
+    groups = components(links)
+    for turn in range(1, most_rounds + 1):
+        lists = written(_best(found.where("not linked"), groups), "neighbour-lists")
         pairs = lists.select(F.col("a").alias("key"), F.col("b").alias("vec_id")).union(lists.select("b", "a")).union(lists.select("a", "a")).distinct()
-        found = written(compared(pairs.join(vectors, "vec_id").select("key", "vec_id", "vector"), threshold).union(lists.withColumn("linked", F.lit(False))), "neighbours")
-        links = links.union(found.where("linked"))
-        if n >= least_rounds:
-            groups = components(links.select("a", "b"))
-            if _missing(vectors, groups, threshold) <= 1 - LEAST_RECALL:
-                break
+        members = pairs.join(grouped(groups), "vec_id").select("key", "vec_id", "component", "vector")
+        if turn > 1:
+            members = members.union(_cut_out(grouped(groups), n, turn))
+        found = written(compared(members, threshold).union(lists.withColumn("linked", F.lit(False))), "neighbours")
+        links = links.union(found.where("linked").select("a", "b"))
+        groups = components(links)
+        if turn >= least_rounds and _missing(vectors, groups, threshold) <= 1 - LEAST_RECALL:
+            break
     counts = _counted(vectors, groups, threshold)
+    judged = grouped(groups).join(counts, "vec_id", "left").select("label", "vector", "component", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"))
+    known = every.join(judged, ["label", "vector"]).select("vec_id", "component", "n_links")
     component = F.coalesce("component", "vec_id")
-    return rows.select("vec_id").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(counts, "vec_id", "left").select(
+    return rows.select("vec_id").join(known, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
