@@ -175,6 +175,18 @@ def test_a_chain_of_links_is_one_component(spark):
     assert _links(spark, np.stack([np.cos(angles), np.sin(angles)], 1)) == [(1, 0), (1, 0), (2, 0), (2, 0)]
 
 
+def test_links_of_small_groups_are_found_beside_a_large_one(spark, monkeypatch):
+    # lists and groups so small that one round misses many pairs
+    monkeypatch.setattr(nndescent, "GROUP", 4)
+    monkeypatch.setattr(nndescent, "LIST", 1)
+    rng = np.random.default_rng(3)
+    pairs = rng.standard_normal((90, 32))
+    vectors = np.concatenate([rng.standard_normal(32) + rng.standard_normal((400, 32)) * 0.02, pairs, pairs + rng.standard_normal((90, 32)) * 0.3])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    assert _links(spark, vectors) == [(row.sum() - 1, row.argmax()) for row in linked]
+
+
 def test_chat_layouts_give_the_same_turns_and_read_back(spark):
     nasty = "a\\</turn>\n\n</turn>\n<turn user>\\\\"
     records = spark.createDataFrame([

@@ -6,9 +6,10 @@ neighbour's neighbour is likely a neighbour.  Vectors found at or above the thre
 task links all members it sees of one.  A list full of copies would hide what lies behind them, so each list
 also holds the best neighbour in each of the nearest other groups.  Exact copies take part as one vector.
 
-An audit compares a few vectors with all others and asks for further rounds, each with new hyperplanes, while
-too many links are missing.  All members of a group are then compared in blocks and their links counted, never
-written out as pairs.
+An audit compares one vector of some groups, and some vectors without a link, with all others.  While too many
+of them have links to other groups, further rounds follow, each with new hyperplanes; every pair at the threshold
+has a chance in each round, so the rounds come to an end.  All members of a group are then compared in
+blocks and their links counted, never written out as pairs.
 
 Vectors that are null, zero or hold null or non-finite components link with nothing, nor do null labels.
 Vectors of different lengths never link.  Rows with equal ids are taken as one vector repeated.
@@ -17,6 +18,7 @@ Vectors of different lengths never link.  Rows with equal ids are taken as one v
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -141,10 +143,15 @@ def _best(found: DataFrame, groups: DataFrame) -> DataFrame:
     return ranked.where((F.col("n") <= LIST) | F.col("first") & (F.col("nth") <= LIST)).select("a", "b", "cosine")
 
 
-def _missing(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """Share of the audited vectors' links that cross between groups, by comparing them with all vectors."""
-    chosen = vectors.join(groups, vectors["vec_id"] == groups["node"], "left").select("vec_id", "label", "vector", F.coalesce("component", "vec_id").alias("component"))
-    few = [tuple(r) for r in chosen.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).collect()]
+def _missed(vectors: DataFrame, threshold: float, seed: int) -> tuple[float, list[tuple[int, int]]]:
+    """Compare some vectors with all: the share of those with links that have some to other groups, and such links.
+
+    A group sends one vector at most, so the links inside a large group do not outweigh what small ones miss.
+    """
+    draw = F.xxhash64("vec_id", F.lit(seed))
+    each = vectors.groupBy("component").agg(F.min_by("vec_id", draw).alias("vec_id"), F.count("*").alias("size"))
+    drawn = [each.where(kind).orderBy(draw, "vec_id").limit(AUDITED).select("vec_id") for kind in ("size > 1", "size = 1")]
+    few = [tuple(r) for r in vectors.join(drawn[0].union(drawn[1]), "vec_id").select("vec_id", "label", "vector", "component").collect()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,10 +165,11 @@ def _missing(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
                     if len(vector) == length:
                         linked = (table @ np.frombuffer(bytes(vector)) >= threshold) & (labels_ == label) & (ids_ != i)
                         if linked.any():
-                            yield pa.RecordBatch.from_arrays([pa.array([int(linked.sum())]), pa.array([int((linked & (comps_ != comp)).sum())])], ["links", "missed"])
+                            outside = ids_[linked & (comps_ != comp)]
+                            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([int(outside.min()) if len(outside) else None], pa.int64())], ["a", "b"])
 
-    total = mapped(chosen, run, "links long, missed long").agg(F.sum("links"), F.sum("missed")).first()
-    return (total[1] or 0) / max(total[0] or 0, 1)
+    found = mapped(vectors.select("vec_id", "label", "vector", "component"), run, "a long, b long").groupBy("a").agg(F.collect_set("b").alias("b")).collect()
+    return sum(bool(r["b"]) for r in found) / max(len(found), 1), [(r["a"], b) for r in found for b in r["b"]]
 
 
 def _counted(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -196,7 +204,7 @@ def _counted(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFra
     return mapped(met.repartition("key").sortWithinPartitions("key", "vec_id"), run, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
-def near_duplicates(rows: DataFrame, threshold: float = 0.93, least_rounds: int = 1, most_rounds: int = 8) -> DataFrame:
+def near_duplicates(rows: DataFrame, threshold: float = 0.93, least_rounds: int = 1) -> DataFrame:
     """One row per vector of (vec_id, embedding, label): its links, its component and whether it is kept."""
     every = written(unit_vectors(rows).dropDuplicates(["vec_id"]), "unit-vectors")
     vectors = written(every.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
@@ -208,7 +216,7 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.93, least_rounds: int
     found = written(compared(_cut_out(vectors.withColumn("component", F.col("vec_id")), n, 0), threshold), "neighbours")
     links = found.where("linked").select("a", "b")
     groups = components(links)
-    for turn in range(1, most_rounds + 1):
+    for turn in count(1):
         lists = written(_best(found.where("not linked"), groups), "neighbour-lists")
         pairs = lists.select(F.col("a").alias("key"), F.col("b").alias("vec_id")).union(lists.select("b", "a")).union(lists.select("a", "a")).distinct()
         members = pairs.join(grouped(groups), "vec_id").select("key", "vec_id", "component", "vector")
@@ -217,7 +225,11 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.93, least_rounds: int
         found = written(compared(members, threshold).union(lists.withColumn("linked", F.lit(False))), "neighbours")
         links = links.union(found.where("linked").select("a", "b"))
         groups = components(links)
-        if turn >= least_rounds and _missing(vectors, groups, threshold) <= 1 - LEAST_RECALL:
+        share, missed = _missed(grouped(groups), threshold, turn)
+        if missed:
+            links = links.union(rows.sparkSession.createDataFrame(missed, "a long, b long"))
+            groups = components(links)
+        if turn >= least_rounds and share <= 1 - LEAST_RECALL:
             break
     counts = _counted(vectors, groups, threshold)
     judged = grouped(groups).join(counts, "vec_id", "left").select("label", "vector", "component", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"))
