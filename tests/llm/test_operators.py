@@ -116,6 +116,26 @@ def test_ngram_base_scores_equal_counts_and_copies_score_high(docs):
     assert rows[8]["score"] > rows[8]["base_score"]
 
 
+def test_ngram_scores_back_off_for_each_token(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(60)], k=rng.randrange(30))) for _ in range(80)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: r["score"] for r in ngrams.scores(table, F.col("doc_id") % 4 == 0).collect()}
+    tokens = [["", *t.split(), ""] for t in texts]
+    one, two, three = (Counter(tuple(ws[i : i + n]) for d, ws in enumerate(tokens) if d % 4 for i in range(n == 1, len(ws) - n + 1)) for n in (1, 2, 3))
+    for d, ws in enumerate(tokens):
+        score = 0.0
+        for i in range(1, len(ws)):
+            p = (one[ws[i],] + 1) / (one.total() + len(one) + 1)
+            for seen, before in [(two, one), (three, two)][: i]:
+                context = tuple(ws[i - (1 if before is one else 2) : i])
+                more = 1 + before[context] ** ngrams.GROWTH
+                p = (seen[*context, ws[i]] + more * p) / (before[context] + more)
+            score += math.log10(p)
+        assert found[d] == pytest.approx(score)
+
+
 def test_elias_fano_returns_its_values():
     for values in ([0], [0, 0, 5, 5, 9000], np.sort(np.random.default_rng(1).integers(0, 10**7, 5000))):
         values = np.array(values)

@@ -1,19 +1,22 @@
-"""Scoring texts with word n-grams counted in the same corpus.
+"""Scoring texts with one-, two- and three-word sequences counted in the same corpus.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case; an end token closes each
-text and also stands before its first word.  Every word is sent, with its successor and its document, to the
-shard of its hash.  A shard builds a trie of the training documents' word pairs and looks up all pairs:
-
-* level one holds the words, with a monotone pointer to the start of each one's successors, in Elias-Fano form;
-* level two holds the successors, sorted inside each word's range, and their smoothed probabilities, as
-  16-bit codes on a log scale.
-
-Both lie in a memory-mapped file without a name, and a pair is found by a search for the successor inside its
-word's range alone.  Sums for each document come back from the shards, so neither counts nor trie ever
-have to fit one machine.
-
-The model of a text is an even mixture of the unigram model (add-one) and the pair model: pairs are
-discounted, and the mass set free goes evenly to all words.  Null and empty texts are the end token alone.
+text and also stands before its first word.  Texts are packed into slices.  A slice counts its distinct
+sequences and sends each once, so a very common word costs one entry a slice.  Sequences are dealt to shards by
+the hash of their first two steps (the root and a word, or two words), which spreads the successors of a common word
+over all shards.  A shard builds a trie of the training counts and looks up all sequences sent to it:
+
+* level one holds the first two steps, with a monotone pointer to the start of each one's successors, in
+  Elias-Fano form;
+* level two holds the successors, sorted inside each one's range, and their counts.
+
+Both lie in a memory-mapped file without a name.  The counts go back to the slices, where each token is scored, so
+neither counts nor trie ever have to fit one machine.
+
+The probability of a token after two words is its share of what followed them, smoothed by imagined tokens
+dealt by its probability after one word; that one is smoothed by the token's own (add-one) in the same way.  The
+imagined tokens grow with the count of what stands before, as the number of its different successors does.
+Null and empty texts are the end token alone.
 """
 
 from __future__ import annotations
@@ -26,15 +29,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.bagminhash import hashed_words
+from tillcast.llm.bagminhash import hashed_words, mixed
 from tillcast.llm.tables import mapped, slices, written
 
 END = np.uint64(0x5851F42D4C957F2D)
-DISCOUNT = 0.75
-STEP = 2.0**-12  # of the coded log10 probabilities
-SLICE_BYTES = 8 << 20
-SENT = "shard int, batch long, words binary, times binary, successors binary, docs binary, held_out binary, ids binary"
-SUMMED = "batch long, ids binary, held_out binary, tokens binary, known binary, logs binary, pairs binary, unseen binary, train_tokens long, train_words long"
+ROOT = np.uint64(0x14057B7EF767814F)
+LAST, ALONE = 0, 1  # in place of a successor: the text ends, or the sequence is a single word
+GROWTH = 0.8
+SLICE_BYTES = 4 << 20
+SLICES_PER_SHARD = 8
+SHARDS_PER_TASK = 8
+PACKED = "batch long, ids array<long>, held_out array<int>, texts array<binary>"
+SENT = "shard int, batch long, firsts binary, kinds binary, successors binary, times binary"
+COUNTED = "batch long, shard int, firsts binary, sequences binary, train_tokens long, train_words long"
 
 
 class EliasFano:
@@ -70,105 +77,123 @@ def memory_mapped(array: np.ndarray) -> np.ndarray:
         return np.memmap(file, array.dtype, "r", shape=array.shape)
 
 
+def planes(values: np.ndarray) -> bytes:
+    """First bytes of all values, then second bytes and so on, which compress better."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def imagined(count):
+    """Number of imagined tokens after words that were counted so often."""
+    return 1 + count**GROWTH
+
+
+def _smoothed(count, before, less):
+    return (count + imagined(before) * less) / (before + imagined(before))
+
+
 class Trie:
-    """Words of a shard and their successors, from the training pairs (rank of the word, successor)."""
-
-    def __init__(self, ranks: np.ndarray, successors: np.ndarray, words: int):
-        keys, counts = np.unique((ranks.astype(np.uint64) << np.uint64(32)) | successors, return_counts=True)
-        owner = (keys >> np.uint64(32)).astype(np.int64)
-        self.counts = np.bincount(ranks, minlength=words)
-        kinds = np.bincount(owner, minlength=words)
-        pointers = EliasFano(np.concatenate([[0], np.cumsum(kinds)]))
+    """First steps of a shard and their successors, from the training counts of (rank of the first steps, successor)."""
+
+    def __init__(self, ranks: np.ndarray, successors: np.ndarray, times: np.ndarray, firsts: int):
+        keys, place = np.unique((ranks.astype(np.uint64) << np.uint64(32)) | successors, return_inverse=True)
+        self.counts = np.bincount(ranks, times, firsts).astype(np.int64)
+        pointers = EliasFano(np.concatenate([[0], np.cumsum(np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=firsts))]))
         pointers.high, pointers.low = memory_mapped(pointers.high), memory_mapped(pointers.low)
         self.pointers = pointers
         self.successors = memory_mapped((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32))
-        # rounded down, so the coded probabilities never sum to more than one
-        logs = np.log10((counts - DISCOUNT) / self.counts[owner])
-        self.codes = memory_mapped(np.minimum(np.ceil(-logs / STEP), 65535).astype(np.uint16))
-        with np.errstate(divide="ignore"):
-            self.freed = np.where(self.counts > 0, np.log10(DISCOUNT * kinds / np.maximum(self.counts, 1)), 0.0)
-
-    def pairs(self, ranks: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each pair, and whether it still has to be divided among all words."""
+        self.times = memory_mapped(np.bincount(place, times, len(keys)).astype(np.int64))
+
+    def sequences(self, ranks: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        """Training count of each sequence."""
+        if not len(self.successors):
+            return np.zeros(len(ranks), np.int64)
         bounds = self.pointers[np.arange(len(self.counts) + 1)]
         low, end = bounds[ranks], bounds[ranks + 1]
         high = end.copy()
-        if not len(self.successors):
-            return self.freed[ranks], np.ones(len(ranks), bool)
-        while True:
-            open_ = low < high
-            if not open_.any():
-                break
+        while (open_ := low < high).any():
             middle = (low + high) >> 1
             less = open_ & (self.successors[np.minimum(middle, len(self.successors) - 1)] < successors)
             low = np.where(less, middle + 1, low)
             high = np.where(open_ & ~less, middle, high)
         at = np.minimum(low, len(self.successors) - 1)
-        found = (low < end) & (self.successors[at] == successors)
-        return np.where(found, -STEP * self.codes[at], self.freed[ranks]), ~found
+        return np.where((low < end) & (self.successors[at] == successors), self.times[at], 0)
+
+
+class Sequences:
+    """Distinct sequences of a slice, sorted by the hash of their first two steps, and where its tokens use them."""
+
+    def __init__(self, texts: list[bytes | None]):
+        words, owner = hashed_words([t or b"" for t in texts])
+        self.lengths = np.bincount(owner, minlength=len(texts)) + 1
+        self.ends = np.cumsum(self.lengths) - 1
+        self.starts = self.ends - self.lengths + 1
+        symbols = np.full(self.lengths.sum(), END)
+        inner = np.ones(len(symbols), bool)
+        inner[self.ends] = False
+        symbols[inner] = words
+        before = np.roll(symbols, 1)  # an end token stands before each text
+        following = np.maximum(np.roll(symbols, -1) >> np.uint64(32), np.uint64(2))
+        following[self.ends] = LAST
+        firsts = np.concatenate([mixed(symbols ^ ROOT), mixed(mixed(before) + symbols)])
+        self.firsts, self.first_of = np.unique(firsts, return_inverse=True)
+        successors = np.concatenate([np.full(len(symbols), ALONE, np.uint64), following])
+        keys, self.sequence_of = np.unique((self.first_of.astype(np.uint64) << np.uint64(32)) | successors, return_inverse=True)
+        self.kinds = np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=len(self.firsts)).astype(np.uint32)
+        self.successors = (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from pyspark import TaskContext
+
+    name = TaskContext.get().partitionId() << 32
+    for batch in slices(batches, SLICE_BYTES):
+        name += 1
+        columns = [batch.column("doc_id").to_pylist()], [batch.column("held_out").to_pylist()], [batch.column("text").cast(pa.binary()).to_pylist()]
+        kinds = pa.int64(), pa.int32(), pa.binary()
+        yield pa.RecordBatch.from_arrays([pa.array([name]), *(pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds))], ["batch", "ids", "held_out", "texts"])
 
 
 def _sent(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        # a repeated task must give its slices the same names
-        name = TaskContext.get().partitionId() << 32
-        for batch in slices((b.slice(i, 60_000) for b in batches for i in range(0, b.num_rows, 60_000)), SLICE_BYTES):
-            n = batch.num_rows
-            words, owner = hashed_words([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()])
-            lengths = np.bincount(owner, minlength=n) + 1
-            ends = np.cumsum(lengths) - 1
-            symbols = np.full(lengths.sum(), END)
-            inner = np.ones(len(symbols), bool)
-            inner[ends] = False
-            symbols[inner] = words
-            following = np.roll(symbols, -1)
-            following[ends] = symbols[ends - lengths + 1]
-            docs, following = np.repeat(np.arange(n), lengths).astype(np.uint16), (following >> np.uint64(32)).astype(np.uint32)
-            # sorted by word and successor; shards are ranges of the hash
-            order = np.lexsort((following, symbols))
-            symbols, following, docs = symbols[order], following[order], docs[order]
-            new = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1]]))
-            distinct, times = symbols[new], np.diff(np.append(new, len(symbols))).astype(np.uint32)
-            shard = ((distinct >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-            cuts = np.searchsorted(shard, np.arange(shards + 1))
-            places = np.append(new, len(symbols))[cuts]
-            ids = np.array(batch.column("doc_id").to_pylist(), object)
-            known = np.array([i is not None for i in ids])
-            numbers = np.array([i or 0 for i in ids], np.int64)
-            held = np.array(batch.column("held_out").to_pylist(), np.uint8)
-            name += 1
-            rows = [{"shard": s, "batch": name, "words": distinct[a:b].tobytes(), "times": times[a:b].tobytes(), "successors": following[x:y].tobytes(),
-                     "docs": docs[x:y].tobytes(), "held_out": held.tobytes(), "ids": numbers.tobytes() + known.tobytes() if s == 0 else None}
-                    for s, (a, b, x, y) in enumerate(zip(cuts, cuts[1:], places, places[1:])) if b > a or s == 0]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int32()), ("batch", pa.int64()), *((c, pa.binary()) for c in ("words", "times", "successors", "docs", "held_out", "ids"))]))
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = Sequences(row["texts"])
+                trained = np.tile(np.repeat(np.array(row["held_out"]) == 0, found.lengths), 2)
+                times = np.bincount(found.sequence_of, trained, len(found.successors)).astype(np.uint32)
+                # shards are ranges of the hash
+                cuts = np.searchsorted(((found.firsts >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32), np.arange(shards + 1))
+                places = np.concatenate([[0], np.cumsum(found.kinds, dtype=np.int64)])[cuts]
+                rows = [{"shard": s, "batch": row["batch"], "firsts": planes(found.firsts[a:b]), "kinds": planes(found.kinds[a:b]), "successors": planes(found.successors[x:y]), "times": planes(times[x:y])}
+                        for s, (a, b, x, y) in enumerate(zip(cuts, cuts[1:], places, places[1:])) if b > a]
+                yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int32()), ("batch", pa.int64()), *((c, pa.binary()) for c in ("firsts", "kinds", "successors", "times"))]))
 
     return run
 
 
 def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Build the trie of each shard and sum what its words add to each document."""
-    names = [c.split()[0] for c in SUMMED.split(", ")]
+    """Build the trie of each shard and look up the sequences of each slice."""
+    names = [c.split()[0] for c in COUNTED.split(", ")]
 
     def shard(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        words = [np.frombuffer(r["words"], np.uint64) for r in rows]
-        all_words = np.unique(np.concatenate(words))
-        parts = []
-        for row, own in zip(rows, words):
-            ranks = np.repeat(np.searchsorted(all_words, own), np.frombuffer(row["times"], np.uint32))
-            held = np.frombuffer(row["held_out"], np.uint8)
-            docs = np.frombuffer(row["docs"], np.uint16)
-            parts.append((ranks, np.frombuffer(row["successors"], np.uint32), docs, held, held[docs] == 0))
-        trie = Trie(np.concatenate([p[0][p[4]] for p in parts]), np.concatenate([p[1][p[4]] for p in parts]), len(all_words))
-        totals = int(trie.counts.sum()), int((trie.counts > 0).sum())
-        logs = np.log10(trie.counts + 1.0)
-        for row, (ranks, successors, docs, held, _) in zip(rows, parts):
-            pairs, unseen = trie.pairs(ranks, successors)
-            sums = [np.bincount(docs, weights, len(held)) for weights in (None, trie.counts[ranks] > 0, logs[ranks], pairs, unseen)]
-            kinds = (np.uint32, np.uint32, float, np.float32, np.uint32)
-            yield pa.RecordBatch.from_arrays([pa.array([row["batch"]]), pa.array([row["ids"]], pa.binary()), pa.array([row["held_out"] if row["ids"] else None], pa.binary()),
-                                              *(pa.array([s.astype(k).tobytes()], pa.binary()) for s, k in zip(sums, kinds)), *(pa.array([t]) for t in totals)], names)
+        firsts = [from_planes(r["firsts"], np.uint64) for r in rows]
+        known = np.unique(np.concatenate(firsts))
+        own = [np.searchsorted(known, f) for f in firsts]
+        ranks = [np.repeat(o, from_planes(r["kinds"], np.uint32)) for o, r in zip(own, rows)]
+        successors, times = ([from_planes(r[c], np.uint32) for r in rows] for c in ("successors", "times"))
+        every = np.concatenate(ranks), np.concatenate(successors), np.concatenate(times)
+        used = every[2] > 0
+        trie = Trie(*(x[used] for x in every), len(known))
+        alone = used & (every[1] == ALONE)
+        totals = int(every[2][alone].sum(dtype=np.int64)), len(np.unique(every[0][alone]))
+        # all at once, so that the pointers are read once a shard and not once a slice
+        sequences = np.split(trie.sequences(*every[:2]), np.cumsum([len(r) for r in ranks])[:-1])
+        for row, o, counts in zip(rows, own, sequences):
+            yield pa.RecordBatch.from_arrays([pa.array([row["batch"]]), pa.array([row["shard"]], pa.int32()), pa.array([planes(trie.counts[o])], pa.binary()),
+                                              pa.array([planes(counts)], pa.binary()), *(pa.array([t]) for t in totals)], names)
             totals = 0, 0
 
     rows: list[dict] = []
@@ -182,40 +207,48 @@ def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from shard(rows)
 
 
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the shards' sums of each batch and list its documents."""
-    kinds = {"tokens": np.uint32, "known": np.uint32, "logs": float, "pairs": np.float32, "unseen": np.uint32}
+def _scored(train_tokens: int, train_words: int):
+    """Score the documents of each slice, whose row comes before the counts of its sequences."""
 
-    def listed(sums: dict) -> pa.RecordBatch:
-        n = len(sums["held_out"])
-        ids = pa.array(np.frombuffer(sums["ids"][: 8 * n], np.int64), mask=np.frombuffer(sums["ids"][8 * n :], bool) == 0)
-        return pa.RecordBatch.from_arrays([ids, pa.array(np.frombuffer(sums["held_out"], np.uint8) == 1), *(pa.array(sums[k].astype(float if k in ("logs", "pairs") else np.int64)) for k in kinds)], ["doc_id", "held_out", *kinds])
+    def scored(rows: list[dict]) -> pa.RecordBatch:
+        found = Sequences(rows[0]["texts"])
+        firsts, sequences = (np.concatenate([from_planes(r[c], np.int64) for r in rows[1:]]) for c in ("firsts", "sequences"))
+        n = len(found.first_of) // 2
+        one, two = firsts[found.first_of[:n]], firsts[found.first_of[n:]]
+        three = np.roll(sequences[found.sequence_of[n:]], 1)
+        base = (one + 1.0) / (train_tokens + train_words + 1)
+        after_one = _smoothed(two, np.roll(one, 1), base)
+        after_two = _smoothed(three, np.roll(two, 1), after_one)
+        after_two[found.starts] = after_one[found.starts]
+        sums = [np.add.reduceat(x, found.starts) for x in ((one > 0).astype(np.int64), np.log10(base), np.log10(after_two))]
+        return pa.RecordBatch.from_arrays([pa.array(rows[0]["ids"], pa.int64()), pa.array(np.array(rows[0]["held_out"]) == 1), pa.array(found.lengths), *map(pa.array, sums)],
+                                          ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    name, sums = None, {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            if name is not None and row["batch"] != name:
-                yield listed(sums)
-                sums = {}
-            name = row["batch"]
-            for k, kind in kinds.items():
-                sums[k] = sums.get(k, 0) + np.frombuffer(row[k], kind).astype(float)
-            if row["ids"]:
-                sums |= {"ids": row["ids"], "held_out": row["held_out"]}
-    if sums:
-        yield listed(sums)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if rows and row["batch"] != rows[-1]["batch"]:
+                    yield scored(rows)
+                    rows = []
+                rows.append(row)
+        if rows:
+            yield scored(rows)
+
+    return run
 
 
 def scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from the documents where `held_out` is false or null, and score all."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).cast("int").alias("held_out"))
-    sent = mapped(marked, _sent(shards), SENT).repartition(shards, "shard").sortWithinPartitions("shard", "batch")
-    summed = written(mapped(sent, _looked_up, SUMMED), "ngram-sums")
-    total = summed.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)).alias("n"), F.coalesce(F.sum("train_words"), F.lit(0)).alias("v")).first()
-    added = mapped(summed.repartition("batch").sortWithinPartitions("batch"), _added, "doc_id long, held_out boolean, tokens long, known long, logs double, pairs double, unseen long")
-    base = F.col("logs") - F.col("tokens") * F.log10(F.lit(float(total["n"] + total["v"] + 1)))
-    pairs = F.col("pairs") - F.col("unseen") * F.log10(F.lit(float(total["v"] + 1)))
-    more, less = F.greatest(base, pairs), F.least(base, pairs)
-    mixture = more + F.log10(1 + F.pow(F.lit(10.0), less - more)) - F.log10(F.lit(2.0))
-    return added.select("doc_id", "held_out", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(total["n"]).cast("long").alias("train_tokens"), base.alias("base_score"), mixture.alias("score"))
+    packed = written(mapped(marked, _packed, PACKED), "ngram-slices")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # several shards a task even out what the hash deals to each
+    shards = max(SHARDS_PER_TASK * partitions, packed.count() // SLICES_PER_SHARD)
+    sent = mapped(packed, _sent(shards), SENT).repartition(max(partitions, shards // SHARDS_PER_TASK), "shard").sortWithinPartitions("shard", "batch")
+    counted = written(mapped(sent, _looked_up, COUNTED), "ngram-counts")
+    total = counted.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)).alias("n"), F.coalesce(F.sum("train_words"), F.lit(0)).alias("v")).first()
+    both = packed.withColumn("shard", F.lit(-1)).unionByName(counted.drop("train_tokens", "train_words"), allowMissingColumns=True)
+    scored = mapped(both.repartition("batch").sortWithinPartitions("batch", "shard"), _scored(total["n"], total["v"]),
+                    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"), "base_score", "score")

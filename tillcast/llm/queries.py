@@ -48,7 +48,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document with word pairs learnt from six sevenths of them."""
+    """Score every document with word sequences learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return ngrams.scores(read(spark, folder, "documents"), held_out)
 
