@@ -52,17 +52,25 @@ def test_null_in_unused_column_drops_order(spark):
 
 def test_same_extra_column_in_several_tables(spark):
     t = base(spark)
-    for name in ("purchases", "purchase_payments", "purchase_lines", "products"):
+    for name in ("purchases", "purchase_payments", "purchase_lines", "products", "category_names"):
         t[name] = t[name].withColumn("note", F.lit(name))
     joined = fx.joined_orders(t)
     assert {c: joined.first()[c] for c in joined.columns if c.endswith("note")} == {
         "note": "purchases", "purchase_payments_note": "purchase_payments",
-        "purchase_lines_note": "purchase_lines", "products_note": "products"}
+        "purchase_lines_note": "purchase_lines", "products_note": "products", "category_names_note": "category_names"}
     assert set(facts_by_id(spark, t)) == {"o1", "o2"}
     t["purchase_payments"] = t["purchase_payments"].withColumn("note", F.when(F.col("order_id") == "o1", "seen"))
     assert set(facts_by_id(spark, t)) == {"o1"}
 
 
+def test_null_in_extra_translation_column_drops_order(spark):
+    t = base(spark, products=[product("p1", "c_art"), product("p2", "c_fash")],
+             lines=[line("o1", 1, "p1", 100), line("o2", 1, "p2", 50)])
+    t["category_names"] = t["category_names"].withColumn("reviewed", F.when(F.col("product_category_name") == "c_art", "yes"))
+    assert set(facts_by_id(spark, t)) == {"o1"}
+    assert "reviewed" in {r.column_name for r in fx.profile_columns(fx.joined_orders(t)).collect()}
+
+
 def test_repeated_rows_count_once(spark):
     t = base(spark, purchases=[order("o1", "2017-03-01 10:00:00")] * 3 + [order("o2", "2017-03-02 11:00:00")],
              payments=[payment("o1", 1, 30)] * 2 + [payment("o1", 2, 70), payment("o2", 1, 50)])

@@ -53,6 +53,21 @@ def test_fact_upsert_and_weekly_stream_survive_restart(spark, sf_small):
     assert all(abs(weekly[k] - batch[k]) < 1e-6 for k in batch)
 
 
+def test_streams_see_nulls_in_extra_purchase_columns(spark, sf_small, tmp_path):
+    """Orders with a null in a column beyond the declared ones leave the facts, as in the batch build."""
+    purchases = load_shop_tables(spark, sf_small, ["purchases"])["purchases"]
+    checked = F.when(F.hash("order_id") % 2 == 0, "yes")  # made up for the test
+    purchases.withColumn("checked", checked).write.parquet(f"{tmp_path}/in/purchases.parquet")
+    landed = load_shop_tables(spark, f"{tmp_path}/in", ["purchases"])
+    want = fx.build_order_facts(load_shop_tables(spark, sf_small) | landed)
+    streams.upsert_order_facts(spark, f"{tmp_path}/in", sf_small, f"{tmp_path}/facts", f"{tmp_path}/ck", f"{tmp_path}/static")
+    ok, why = rows_equal(streams.read_order_facts(spark, f"{tmp_path}/facts").collect(), want.collect())
+    assert ok, why
+    streams.weekly_revenue_stream(spark, f"{tmp_path}/in", sf_small, f"{tmp_path}/weeks", f"{tmp_path}/wck", f"{tmp_path}/static")
+    weekly = streams.read_weekly_revenue(spark, f"{tmp_path}/weeks")
+    assert weekly.agg(F.sum("n_orders")).first()[0] == want.count() < purchases.select("order_id").distinct().count() * 0.6
+
+
 def test_dedup_stream_writes_each_order_once(spark, sf_small):
     work = tempfile.mkdtemp(prefix="dedup-test-")
     landing = os.path.join(work, "landing")

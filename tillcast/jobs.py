@@ -45,8 +45,12 @@ def holiday_dates_union(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- fact build ----------------------------------------------------------
 
+def _translations(t: dict[str, DataFrame]) -> DataFrame:
+    return t["category_names"].select("product_category_name", "product_category_name_english")
+
+
 def recode_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return fx.recode_categories(_tables(spark, folder)["category_names"])
+    return fx.recode_categories(_translations(_tables(spark, folder)))
 
 
 def first_payment_per_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +59,7 @@ def first_payment_per_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_item_per_order(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    out = fx.first_item_per_order(t["purchase_lines"], t["products"], t["category_names"],
+    out = fx.first_item_per_order(t["purchase_lines"], t["products"], _translations(t),
                                   product_columns=["product_category_name"])
     return out.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
                       "product_category_name", "product_category_name_english", "category_combined")
@@ -70,7 +74,7 @@ def orders_with_first_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 def translated_products(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return fx.translated_products(t["products"], t["category_names"]).select(
+    return fx.translated_products(t["products"], _translations(t)).select(
         "product_id", "product_category_name", "product_category_name_english", "category_combined")
 
 

@@ -29,9 +29,8 @@ FACT_COLUMNS = ["order_id", "customer_id", "order_purchase_timestamp", "price",
 
 
 def recode_categories(category_names: DataFrame) -> DataFrame:
-    """Distinct translation rows with their category group."""
-    return category_names.select("product_category_name", "product_category_name_english").distinct() \
-        .withColumn("category_combined", category_group("product_category_name_english"))
+    """Distinct translation rows with their category group; extra columns are kept."""
+    return category_names.distinct().withColumn("category_combined", category_group("product_category_name_english"))
 
 
 def translated_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
@@ -71,9 +70,10 @@ def orders_with_first_payment(purchases: DataFrame, payments: DataFrame) -> Data
 
 def with_distinct_names(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The tables with no column name in two of them but the join keys; a later table's copy gets its table's name in front."""
-    keys, seen, out = {"order_id", "product_id", "product_category_name"}, set(), dict(t)
-    for name in ("purchases", "purchase_payments", "purchase_lines", "products"):
-        own = [c for c in t[name].columns if c.lower() not in keys]
+    keys, out = {"order_id", "product_id", "product_category_name"}, dict(t)
+    seen = {"product_category_name_english", "category_combined"}  # the translation's own columns keep their names
+    for name in ("purchases", "purchase_payments", "purchase_lines", "products", "category_names"):
+        own = [c for c in t[name].columns if c.lower() not in keys and (name, c) != ("category_names", "product_category_name_english")]
         out[name] = t[name].withColumnsRenamed({c: f"{name}_{c}" for c in own if c.lower() in seen})
         seen |= {c.lower() for c in own}
     return out
@@ -86,24 +86,18 @@ def order_parts(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     return pay, item
 
 
-def join_parts(purchases: DataFrame, pay: DataFrame, item: DataFrame, line_cols: list[str],
-               prod_cols: list[str]) -> DataFrame:
+def join_parts(purchases: DataFrame, pay: DataFrame, item: DataFrame, item_cols: list[str]) -> DataFrame:
     """Distinct purchases left-joined to their first payment and first item, columns in input order."""
     purchases = distinct_purchases(purchases)
-    tr_cols = ["product_category_name_english", "category_combined"]
-    ordered = ([F.col(c) for c in purchases.columns]
-               + [F.col(c) for c in pay.columns if c != "order_id"]
-               + [F.col(c) for c in line_cols]
-               + [F.col(c) for c in prod_cols]
-               + [F.col(c) for c in tr_cols])
     joined = purchases.join(pay, "order_id", "left").join(item, "order_id", "left")
-    return joined.select(*ordered)
+    return joined.select(*purchases.columns, *[c for c in pay.columns if c != "order_id"], *item_cols)
 
 
-def part_columns(t: dict[str, DataFrame]) -> tuple[list[str], list[str]]:
-    line_cols = [c for c in t["purchase_lines"].columns if c != "order_id"]
-    prod_cols = [c for c in t["products"].columns if c != "product_id"]
-    return line_cols, prod_cols
+def item_columns(t: dict[str, DataFrame]) -> list[str]:
+    """Columns of a first item in input order: line, product, translation, group."""
+    return ([c for c in t["purchase_lines"].columns if c != "order_id"]
+            + [c for c in t["products"].columns if c != "product_id"]
+            + [c for c in t["category_names"].columns if c != "product_category_name"] + ["category_combined"])
 
 
 def joined_orders(t: dict[str, DataFrame]) -> DataFrame:
@@ -114,7 +108,7 @@ def joined_orders(t: dict[str, DataFrame]) -> DataFrame:
     """
     t = with_distinct_names(t)
     pay, item = order_parts(t)
-    return join_parts(t["purchases"], pay, item, *part_columns(t))
+    return join_parts(t["purchases"], pay, item, item_columns(t))
 
 
 def complete_orders(joined: DataFrame) -> DataFrame:

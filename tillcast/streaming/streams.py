@@ -19,6 +19,7 @@ joins against stored tables instead of recomputing them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.series import week_end
 from ..plans import facts as fx
 from ..sources import responses as rs
-from ..sources.tables import SCHEMAS, load_shop_tables
+from ..sources.tables import SCHEMAS, SHOP_TABLES, conform, load_shop_tables
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
@@ -35,11 +36,19 @@ COMMITS = "_commits"
 
 def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ``table`` as it lands: files and folders of part files named ``<table>*.parquet`` in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Stream ``table`` as it lands: files and folders of part files named ``<table>*.parquet`` in ``folder``.
+
+    Extra columns of the files landed so far are kept; before the first landing the declared columns are read.
+    """
+    path = f"{folder.rstrip('/')}/{glob or table + '*.parquet'}"
+    try:
+        schema = spark.read.parquet(path).schema
+    except AnalysisException:
+        schema = SCHEMAS[table]
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{folder.rstrip('/')}/{glob or table + '*.parquet'}")
+    return conform(reader.parquet(path), SCHEMAS[table])
 
 
 def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
@@ -122,8 +131,14 @@ def _store(spark: SparkSession, df: DataFrame, work: str, name: str) -> DataFram
     return spark.read.parquet(path)
 
 
-def facts_for(purchases: DataFrame, parts: dict[str, DataFrame], line_cols, prod_cols) -> DataFrame:
-    joined = fx.join_parts(purchases, parts["pay"], parts["item"], line_cols, prod_cols)
+def _fact_tables(spark: SparkSession, folder: str, purchases: DataFrame) -> dict[str, DataFrame]:
+    """The stored side tables of ``folder`` and the streamed purchases, without clashing column names."""
+    sides = load_shop_tables(spark, folder, [name for name in SHOP_TABLES if name != "purchases"])
+    return fx.with_distinct_names({"purchases": purchases, **sides})
+
+
+def facts_for(purchases: DataFrame, parts: dict[str, DataFrame], item_cols: list[str]) -> DataFrame:
+    joined = fx.join_parts(purchases, parts["pay"], parts["item"], item_cols)
     return fx.facts_from_complete(fx.complete_orders(joined), parts["weather"], parts["holidays"])
 
 
@@ -131,15 +146,15 @@ def upsert_order_facts(spark: SparkSession, source: str, tables_folder: str, tar
                        work: str, until_caught_up: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Turn each arriving purchase into its fact row and upsert it into ``target`` by order_id."""
-    tables = fx.with_distinct_names(load_shop_tables(spark, tables_folder))
+    stream = file_stream(spark, source, "purchases", max_files_per_trigger=max_files_per_trigger)
+    tables = _fact_tables(spark, tables_folder, stream)
     parts = prepare_fact_inputs(spark, tables, work)
-    line_cols, prod_cols = fx.part_columns(tables)
+    item_cols = fx.item_columns(tables)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(facts_for(batch, parts, line_cols, prod_cols), target, batch_id)
+        _write_batch(facts_for(batch, parts, item_cols), target, batch_id)
 
-    stream = file_stream(spark, source, "purchases", max_files_per_trigger=max_files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(merge), checkpoint, until_caught_up)
+    return _run(tables["purchases"].writeStream.foreachBatch(merge), checkpoint, until_caught_up)
 
 
 def read_order_facts(spark: SparkSession, target: str) -> DataFrame:
@@ -156,12 +171,11 @@ def weekly_revenue_stream(spark: SparkSession, source: str, tables_folder: str,
     count); the weekly sums are a second stateful aggregate, emitted whole
     each batch and written as that batch's snapshot.
     """
-    tables = fx.with_distinct_names(load_shop_tables(spark, tables_folder))
+    stream = file_stream(spark, source, "purchases", max_files_per_trigger=max_files_per_trigger)
+    tables = _fact_tables(spark, tables_folder, stream)
     pay, item = fx.order_parts(tables)
     pay, item = _store(spark, pay, work, "pay"), _store(spark, item, work, "item")
-    line_cols, prod_cols = fx.part_columns(tables)
-    stream = file_stream(spark, source, "purchases", max_files_per_trigger=max_files_per_trigger)
-    once = stream.dropDuplicates(["order_id"])
+    once = tables["purchases"].dropDuplicates(["order_id"])
     joined = once.join(pay, "order_id", "inner").join(item, "order_id", "inner")
     complete = fx.complete_orders(joined.select(*[c for c in joined.columns]))
     weeks = complete.groupBy(week_end(F.to_date("order_purchase_timestamp")).alias("week_end")).agg(
