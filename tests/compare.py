@@ -47,12 +47,22 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+def _same(x, y, digits):
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b, digits) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=10.0**-digits, abs_tol=1e-9)
+    return x == y
+
+
 def rows_equal(spark_rows, duck_rows, digits=6):
-    a = sorted((tuple(_norm(x, digits) for x in r) for r in spark_rows), key=_key)
-    b = sorted((tuple(_norm(x, digits) for x in r) for r in duck_rows), key=_key)
+    """Whether both hold the same rows; numbers may differ by one part in 10**digits."""
+    # rows are sorted by rounded values and compared by nearly whole ones
+    a, b = ([tuple(_norm(x, 15) for x in r) for r in sorted(rows, key=lambda r: _key(tuple(_norm(x, digits) for x in r)))]
+            for rows in (spark_rows, duck_rows))
     if len(a) != len(b):
         return False, f"row count {len(a)} != {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
-        if x != y:
+        if not _same(x, y, digits):
             return False, f"first difference at sorted row {i}: {x} != {y}"
     return True, ""

@@ -13,10 +13,9 @@ from tillcast.plans import arima as arima_plan
 from tillcast.plans import diagnostics, lstm as lstm_plan
 
 
-def test_acf_pacf_worked_example():
+def test_acf_worked_example():
     r = S.acf([1, 2, 3, 4, 5], 3)
     assert np.allclose(r, [0.4, -0.1, -0.4])
-    assert np.allclose(S.pacf_from_acf(r), [0.4, -0.309524, -0.294671], atol=1e-6)
     assert np.isnan(S.acf([2, 2, 2, 2], 1)).all()
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import approx, daily, facts as fx, quality, weekly
+from .plans import approx, daily, facts as fx, outlook, quality, reconcile, weekly
 from .sources import responses as rs
 from .sources.tables import load_shop_tables
 
@@ -50,7 +50,8 @@ def _translations(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def recode_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return fx.recode_categories(_translations(_tables(spark, folder)))
+    t = _tables(spark, folder)
+    return fx.recode_categories(_translations(t), t.get("category_groups"))
 
 
 def first_payment_per_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,7 @@ def first_payment_per_order(spark: SparkSession, folder: str) -> DataFrame:
 def first_item_per_order(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     out = fx.first_item_per_order(t["purchase_lines"], t["products"], _translations(t),
-                                  product_columns=["product_category_name"])
+                                  ["product_category_name"], t.get("category_groups"))
     return out.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
                       "product_category_name", "product_category_name_english", "category_combined")
 
@@ -74,7 +75,7 @@ def orders_with_first_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 def translated_products(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return fx.translated_products(t["products"], _translations(t)).select(
+    return fx.translated_products(t["products"], _translations(t), t.get("category_groups")).select(
         "product_id", "product_category_name", "product_category_name_english", "category_combined")
 
 
@@ -136,6 +137,10 @@ def weekly_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.weekly_split(_facts(spark, folder))
 
 
+def weekly_split_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly.split_counts(weekly.weekly_split(_facts(spark, folder)))
+
+
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.revenue_series(_facts(spark, folder), [], "day")
 
@@ -161,6 +166,46 @@ def weekly_revenue_by_seller(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.weekly_revenue(_facts_with_first_item(spark, folder, "seller_id"), ["seller_id"])
 
 
+# ---- forecasts for many series, beyond the hold-out ----------------------
+
+def category_revenue_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Every category's twelve weeks after the data ends, with 95% bounds."""
+    return outlook.revenue_outlook(_facts(spark, folder), ["category_combined"])
+
+
+def global_seller_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out forecasts of every seller from one model trained on all of them."""
+    return outlook.seller_forecast(_facts_with_first_item(spark, folder, "seller_id"))
+
+
+def coherent_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out forecasts of the shop, its categories and their sellers that add up."""
+    return outlook.coherent_forecast(_facts_with_first_item(spark, folder, "seller_id"))
+
+
+def product_demand_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products sell often and evenly enough for a model of their own."""
+    return outlook.demand_classes(_facts_with_first_item(spark, folder, "product_id"))
+
+
+# ---- where the money goes ------------------------------------------------
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment under the one cause for which the revenue series count it or not."""
+    return reconcile.revenue_reconciliation(_tables(spark, folder))
+
+
+def item_revenue_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments credited to the categories of all items bought, beside what the category series count."""
+    t = _tables(spark, folder)
+    return reconcile.item_revenue_attribution(t, weekly.weekly_revenue(fx.build_order_facts(t), ["category_combined"]))
+
+
+def revenue_change_explained(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-to-week changes per category, split into more orders and dearer orders."""
+    return reconcile.revenue_change_explained(_facts(spark, folder))
+
+
 # ---- stand-in forecasts and scoring --------------------------------------
 
 def _aligned(spark: SparkSession, folder: str):
@@ -246,6 +291,25 @@ def sequence_split(spark: SparkSession, folder: str) -> DataFrame:
     return _split_samples(spark, folder).select("category_combined", "date", "sample_position", "split")
 
 
+def leak_free_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples with revenue scaled by bounds learnt before each category's test days.
+
+    The bounds are written as a table of their own and read back, as a run on later days would do.
+    """
+    from .operators.windows import scaling_bounds
+    from .session import new_work_path
+    panel = _top_panel(spark, folder)
+    samples = daily.sequence_split(daily.sliding_sequences(panel))
+    path = new_work_path(spark, "scaling-bounds")
+    scaling_bounds(daily.marked_panel(panel, samples), ["category_combined"], "payment_value", fit_on="train").write.parquet(path)
+    return daily.samples_scaled_by(samples, panel, spark.read.parquet(path))
+
+
+def sales_driver_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How holidays, promotions and weather move each category's daily revenue."""
+    return daily.driver_effects(_panel(spark, folder))
+
+
 def kfold_assign(spark: SparkSession, folder: str) -> DataFrame:
     return daily.training_folds(_split_samples(spark, folder), 3).select("category_combined", "date", "fold")
 
@@ -503,6 +567,12 @@ def category_lstm_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return rep
 
 
+def lstm_performance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Best settings, cross-validation score and hold-out errors of each category's tuned network."""
+    from .plans import lstm
+    return lstm.performance(_top_panel(spark, folder))
+
+
 # ---- further reports -----------------------------------------------------
 
 def arima_interval_coverage(spark: SparkSession, folder: str) -> DataFrame:

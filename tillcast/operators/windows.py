@@ -35,13 +35,30 @@ def kfold_assign(df: DataFrame, keys: list[str], order_col: str, k: int = 3) ->
     return df.withColumn("fold", F.ntile(k).over(_w(keys, [order_col])).cast("int"))
 
 
-def minmax_scale(df: DataFrame, keys: list[str], value_col: str, out_col: str = "scaled") -> DataFrame:
-    """``(v - lo) / (hi - lo)`` per key, with ``lo``/``hi`` kept; a constant key scales to 0."""
+def minmax_scale(df: DataFrame, keys: list[str], value_col: str, out_col: str = "scaled", fit_on: str | None = None) -> DataFrame:
+    """``(v - lo) / (hi - lo)`` per key, with ``lo``/``hi`` kept; a constant key scales to 0.
+
+    With ``fit_on`` the bounds come from the rows of that ``split`` only; other rows may then leave the range 0 to 1.
+    """
     whole = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    out = df.withColumn("lo", F.min(value_col).over(whole)).withColumn("hi", F.max(value_col).over(whole))
-    rng = F.col("hi") - F.col("lo")
-    return out.withColumn(out_col, F.when(rng == 0, F.lit(0.0)).otherwise(
-        F.try_divide(F.col(value_col) - F.col("lo"), rng)))
+    seen = _fitted(value_col, fit_on)
+    out = df.withColumn("lo", F.min(seen).over(whole)).withColumn("hi", F.max(seen).over(whole))
+    return out.withColumn(out_col, between_bounds(F.col(value_col), F.col("lo"), F.col("hi")))
+
+
+def _fitted(value_col: str, fit_on: str | None) -> Column:
+    return F.col(value_col) if fit_on is None else F.when(F.col("split") == fit_on, F.col(value_col))
+
+
+def scaling_bounds(df: DataFrame, keys: list[str], value_col: str, fit_on: str | None = None) -> DataFrame:
+    """``(keys, lo, hi)`` as :func:`minmax_scale` learns them, to be stored and applied to later rows."""
+    seen = _fitted(value_col, fit_on)
+    return df.groupBy(*keys).agg(F.min(seen).alias("lo"), F.max(seen).alias("hi"))
+
+
+def between_bounds(value: Column, lo: Column, hi: Column) -> Column:
+    """A value between stored bounds; where these are equal, its distance from them."""
+    return F.when(hi == lo, value - lo).otherwise(F.try_divide(value - lo, hi - lo))
 
 
 def minmax_inverse(value: Column, lo: Column, hi: Column) -> Column:

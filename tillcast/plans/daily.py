@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.metrics import MAPE_EPS
-from ..operators.windows import chronological_split, kfold_assign, minmax_inverse, minmax_scale, position, \
-    sliding_windows
+from ..operators.regression import least_squares
+from ..operators.windows import between_bounds, chronological_split, kfold_assign, minmax_inverse, minmax_scale, \
+    position, sliding_windows
 
 KEY = "category_combined"
 FEATURES = ["is_holiday", "promotion_flag", "temp", "cloudcover", "precip"]
@@ -55,8 +56,20 @@ def scaled_panel(panel: DataFrame) -> DataFrame:
     return minmax_scale(panel, [KEY], "payment_value", "sales_scaled")
 
 
-def scaler_bounds(scaled: DataFrame) -> DataFrame:
-    return scaled.groupBy(KEY).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+def marked_panel(panel: DataFrame, samples: DataFrame) -> DataFrame:
+    """Panel rows with ``split``: 'test' from the category's first test sample on, 'train' before it.
+
+    ``samples`` are the split samples; a category without any loses its rows.
+    """
+    first = samples.groupBy(KEY).agg(F.min(F.when(F.col("split") == "test", F.col("date"))).alias("_first_test"))
+    return panel.join(first, KEY).withColumn("split", F.when(F.col("date") >= F.col("_first_test"), "test").otherwise("train")).drop("_first_test")
+
+
+def samples_scaled_by(samples: DataFrame, panel: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Samples whose target is the day's revenue between stored ``bounds``; unclipped, so test values may leave 0 to 1."""
+    revenue = panel.select(KEY, "date", "payment_value")
+    rows = samples.select(KEY, "date", "split", "x").join(revenue, [KEY, "date"]).join(bounds, KEY)
+    return rows.select(KEY, "date", "split", "x", between_bounds(F.col("payment_value"), F.col("lo"), F.col("hi")).alias("y"), "lo", "hi")
 
 
 def feature_vector() -> F.Column:
@@ -101,6 +114,17 @@ def series_lengths(panel: DataFrame, steps: int = STEPS, frac: float = 0.8) -> D
                           .otherwise("too_short"))
 
 
+def driver_effects(panel: DataFrame) -> DataFrame:
+    """Per category and covariate: its effect on the day's revenue by least squares, in revenue per unit.
+
+    Effects without an estimate are null: covariates with one value, and categories that cannot be fitted.
+    """
+    named = panel.withColumn("is_holiday", F.col("is_holiday").cast("int"))
+    fits = least_squares(named, [KEY], "payment_value", FEATURES)
+    return fits.select(KEY, F.explode("terms").alias("t"), "n", "r_squared").select(
+        KEY, "t.term", F.col("n").alias("n_days"), "t.estimate", "t.std_error", "r_squared")
+
+
 def mean_forecast_report(split_samples: DataFrame) -> DataFrame:
     """Per category: RMSE and MAPE on the revenue scale of the training-mean stand-in prediction."""
     w = Window.partitionBy(KEY)

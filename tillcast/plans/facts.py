@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.categories import category_group
+from ..functions.categories import OTHER, category_group
 from ..operators.keyed import distinct_by_key, first_by_key
 from ..sources.responses import calendar_dates, weather_from_responses, WEATHER_COLUMNS
 
@@ -28,14 +28,37 @@ FACT_COLUMNS = ["order_id", "customer_id", "order_purchase_timestamp", "price",
                 "is_holiday"]
 
 
-def recode_categories(category_names: DataFrame) -> DataFrame:
-    """Distinct translation rows with their category group; extra columns are kept."""
-    return category_names.distinct().withColumn("category_combined", category_group("product_category_name_english"))
+def recode_categories(category_names: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Distinct translation rows with their category group; extra columns are kept.
+
+    ``groups`` (label, category_combined) replaces the built-in mapping.
+    """
+    names = category_names.distinct()
+    if groups is None:
+        return names.withColumn("category_combined", category_group("product_category_name_english"))
+    return regrouped(names, groups, "product_category_name_english", "category_combined")
+
+
+def regrouped(df: DataFrame, groups: DataFrame, label: str, out: str) -> DataFrame:
+    """Add each label's group from the mapping table ``groups``, 'other' for labels it lacks.
+
+    Labels match exactly.  A label listed under several groups gets the first of them by name.  The mapping is
+    broadcast if its measured size allows it.
+    """
+    mapping = groups.groupBy(F.col("label").alias("_label")).agg(F.min("category_combined").alias("_group"))
+    return df.join(mapping, df[label] == F.col("_label"), "left").withColumn(out, F.coalesce("_group", F.lit(OTHER))).drop("_label", "_group")
+
+
+def mapping_impact(facts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Facts and revenue per category label, with the group they have and the one that ``groups`` would give them."""
+    labels = facts.groupBy(F.col("product_category_name_english").alias("label"), F.col("category_combined").alias("old_group")).agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("payment_value").alias("payment_value"))
+    return regrouped(labels, groups, "label", "new_group").select("label", "old_group", "new_group", "n_orders", "payment_value")
 
 
-def translated_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
+def translated_products(products: DataFrame, category_names: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Products inner-joined to their translation; untranslated products are lost."""
-    return products.join(recode_categories(category_names),
+    return products.join(recode_categories(category_names, groups),
                          "product_category_name", "inner")
 
 
@@ -50,12 +73,12 @@ def first_line_per_order(lines: DataFrame) -> DataFrame:
 
 
 def first_item_per_order(lines: DataFrame, products: DataFrame, category_names: DataFrame,
-                         product_columns: list[str] | None = None) -> DataFrame:
+                         product_columns: list[str] | None = None, groups: DataFrame | None = None) -> DataFrame:
     """First line of each order, left-joined to its product and that product's translation."""
     first = first_line_per_order(lines)
     prod = products if product_columns is None else products.select("product_id", *product_columns)
     with_product = first.join(prod, "product_id", "left")
-    return with_product.join(recode_categories(category_names),
+    return with_product.join(recode_categories(category_names, groups),
                              "product_category_name", "left")
 
 
@@ -82,7 +105,7 @@ def with_distinct_names(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def order_parts(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The per-order pieces joined to each purchase: first payment and first item (with product)."""
     pay = first_payment_per_order(t["purchase_payments"])
-    item = first_item_per_order(t["purchase_lines"], t["products"], t["category_names"])
+    item = first_item_per_order(t["purchase_lines"], t["products"], t["category_names"], groups=t.get("category_groups"))
     return pay, item
 
 
@@ -154,6 +177,7 @@ def build_order_facts(t: dict[str, DataFrame], location: str | None = None,
 
     ``carry`` keeps further columns of the joined order (such as the first
     item's ``product_id`` or ``seller_id``) without a second pass over the lines.
+    A table ``category_groups`` (label, category_combined) replaces the built-in mapping of categories.
     """
     weather = weather_from_responses(t["api_responses"], *([location] if location else []))
     return facts_from_complete(complete_orders(joined_orders(t)), weather, t["holiday_calendar"], carry)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..functions import lstm as net
 from ..operators.metrics import MAPE_EPS
 from ..session import shared_dir, ship_package
-from .daily import KEY, STEPS, feature_vector, scaled_panel
+from .daily import KEY, STEPS, feature_vector, scaled_panel, series_lengths
 
 # Hyper-parameter grid of the search: 3 x 3 x 2 x 2 = 36 settings.
 GRID = {"units": [50, 100, 150], "dropout_rate": [0.2, 0.3, 0.4], "batch_size": [16, 32], "epochs": [10, 20]}
@@ -205,5 +205,17 @@ def backtest(panel: DataFrame, n_iter: int = 10, k: int = 3, seed: int = 42):
     return preds, report(preds, models)
 
 
+def performance(panel: DataFrame, n_iter: int = 10, k: int = 3, seed: int = 42) -> DataFrame:
+    """Per category: status and sample counts, the winning setting, its mean score and the hold-out errors.
+
+    Categories too short for a model keep their row, with nulls.
+    """
+    labelled, scores, models = tune(panel, n_iter, k, seed)
+    errors = report(predict(labelled, models), models).select(KEY, "rmse", "mape")
+    found = models.where("status = 'ok'").select(KEY, *PARAM_COLS, "cv_score").join(errors, KEY, "left")
+    lengths = series_lengths(panel).select(KEY, "status", "n_train", "n_test")
+    return lengths.join(found, KEY, "left").select(KEY, "status", "n_train", "n_test", *PARAM_COLS, "cv_score", "rmse", "mape")
+
+
 def params_json(row) -> str:
     return json.dumps({c: row[c] for c in PARAM_COLS})

@@ -17,6 +17,10 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
+    return with_views((HERE / f"{name}.sql").read_text())
+
+
+def with_views(body: str) -> str:
+    """The statement with the named views it may use in front."""
     views = (HERE / "shop_views.sql").read_text()
-    body = (HERE / f"{name}.sql").read_text()
     return f"WITH {views.split(chr(10), 1)[1]}SELECT * FROM (\n{body}\n) AS result"

@@ -41,6 +41,12 @@ def weekly_split(facts: DataFrame, keys: list[str] | None = None, cutoff=CUTOFF,
         *keys, "week_end", "position", "split", "payment_value", "log_payment_value")
 
 
+def split_counts(split: DataFrame) -> DataFrame:
+    """Weeks to train and to test on; a split without weeks has its row too."""
+    counts = split.agg(*[F.count(F.when(F.col("split") == name, 1)).alias(name) for name in ("train", "test")])
+    return counts.select(F.explode(F.array(*[F.struct(F.lit(name).alias("split"), F.col(name).alias("n_weeks")) for name in counts.columns]))).select("col.*")
+
+
 def mean_forecasts(split: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per key: raw training mean, exp(training mean of logs) and the hold-out length ``h``.
 

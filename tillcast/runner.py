@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators.windows import scaling_bounds
 from .plans import arima, daily, facts as fx, lstm, quality, weekly
 from .sources import responses as rs
 from .sources.tables import load_shop_tables
@@ -83,7 +84,7 @@ def daily_backtest(spark: SparkSession, facts_path: str, out_folder: str, n_iter
     panel = daily.top_categories(daily.daily_category_sales(facts), 12)
     _write(panel, f"{out_folder}/daily_sales")
     panel = spark.read.parquet(f"{out_folder}/daily_sales")
-    _write(daily.scaler_bounds(daily.scaled_panel(panel)), f"{out_folder}/scaler_bounds")
+    _write(scaling_bounds(panel, [daily.KEY], "payment_value"), f"{out_folder}/scaler_bounds")
     labelled, scores, models = lstm.tune(panel, n_iter, k, seed)
     _write(scores, f"{out_folder}/lstm_cv_scores")
     _write(models, f"{out_folder}/lstm_models")

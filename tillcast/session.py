@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins at run
 # time, coalesces small shuffle partitions and splits skewed join partitions
@@ -70,6 +70,12 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` computed now and kept in the shared folder, for plans that read it several times."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 _SHIPPED: set = set()
 
 

@@ -7,6 +7,7 @@ column of the joined inputs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +48,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 SHOP_TABLES = tuple(SCHEMAS)
+CATEGORY_GROUPS = _schema(("label", T.StringType()), ("category_combined", T.StringType()))
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -73,7 +75,15 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 def load_shop_tables(spark: SparkSession, folder: str, names=SHOP_TABLES) -> dict[str, DataFrame]:
     """Lazily open ``folder/<name>.parquet`` for each shop table.
 
-    Nothing is read until a job runs; unused tables cost nothing.
+    Nothing is read until a job runs; unused tables cost nothing.  If the folder holds ``category_groups.parquet``
+    (label, category_combined), it comes with the translations and replaces the built-in category groups.
     """
     folder = folder.rstrip("/")
-    return {name: read_table(spark, f"{folder}/{name}.parquet", name) for name in names}
+    tables = {name: read_table(spark, f"{folder}/{name}.parquet", name) for name in names}
+    if "category_names" in tables:
+        try:
+            tables["category_groups"] = conform(spark.read.parquet(f"{folder}/category_groups.parquet"), CATEGORY_GROUPS)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return tables
