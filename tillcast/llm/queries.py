@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bagminhash, bitplanes, bpe, fairmix, impact, ngrams, nndescent, pii, toxicity
+from tillcast.llm import bagminhash, bitplanes, bpe, fairmix, impact, lexical, merkle, ngrams, nndescent, pii, tokencounts, toxicity
 from tillcast.llm.tables import read
 
 
@@ -61,3 +61,20 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Link vectors of equal label with a cosine of at least 0.93 and keep one of each group."""
     return nndescent.near_duplicates(read(spark, folder, "embeddings"), threshold=0.93)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove for every document that it belongs to the dataset's root; a fifth of them is tested with capitals made small."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return merkle.audited(read(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], altered, {"text": small})
+
+
+def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and which ones exceed a context of 4,096 tokens."""
+    return tokencounts.sized_documents(read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), limit=4096)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return lexical.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)
