@@ -66,8 +66,13 @@ LETTER = mixed(np.arange(1, 257, dtype=np.uint64))
 
 def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts and the text each belongs to, in order."""
+    return located_words(texts)[:2]
+
+
+def located_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Also the start and end of each word in the texts joined by line feeds."""
     raw = np.frombuffer(b"\n".join([*texts, b""]).translate(LOWER), np.uint8)
-    none = np.empty(0, np.uint64), np.empty(0, np.int64)
+    none = np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
     if not len(raw):
         return none
     word = ~BLANK[raw]
@@ -80,7 +85,7 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     back = _powers(pow(PRIME, -1, 2**64), len(raw))[starts]
     words = mixed((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
     limits = np.cumsum([len(t) + 1 for t in texts])
-    return words, np.searchsorted(limits, starts, side="right")
+    return words, np.searchsorted(limits, starts, side="right"), starts, ends
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

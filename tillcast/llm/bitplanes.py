@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,17 +25,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
-from tillcast.llm.bpe import CACHED_WORDS, SPACE
-from tillcast.llm.tables import mapped, slices, texts_of, written
+from tillcast.llm.bagminhash import located_words
+from tillcast.llm.tables import mapped, slices, written
 
 BLOCK_IDS = 1 << 16
-WORD = re.compile(f"[^{SPACE}]+")
+SIGNS = ".,;:!?"
+WORD_END = "</w>"
+LONG_WORD = 256  # bytes
+CACHED_WORDS = 2_000_000  # about 25 bytes each
 BLOCKS = "shard int, block int, first_id long, n_ids int, plane_bytes array<int>, planes binary, doc_ids array<long>, doc_starts array<long>"
 INDEX = "doc_id long, shard int, start long, n_tokens long, ids_crc32 long"
 
 
 class WordEncoder:
-    """Encodes texts whose tokenizer drops white space, asking the tokenizers library once for each new word."""
+    """Encodes texts whose tokenizer makes them lower case and drops white space, asking the tokenizers library once for each new word.
+
+    Words are found and told apart by hashes in numpy; their ids lie in one array, from which each text's are gathered.
+    Texts that may hold a special token's name, or a very long word, go to the library whole.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
@@ -45,24 +51,71 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        # lower case first, as the tokenizer would; but a special token's name must stay as written,
-        # and a capital sigma has two small forms in Python
-        words = [WORD.findall(text if "<|" in text or "\u03a3" in text else text.lower()) for text in texts]
-        new = set().union(*words).difference(self.ids)
-        if len(self.ids) + len(new) > CACHED_WORDS:
-            self.ids.clear()
-            new = set().union(*words)
-        ended = {word for word in new if word[-1] in ".,;:!?" and word[:-1].isalpha()}  # two tokens' worth: the word and its sign
-        new = list(new.difference(ended).union({w[:-1] for w in ended}, {w[-1] for w in ended}).difference(self.ids))
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.ids.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(part, found))
-        self.ids.update((word, self.ids[word[:-1]] + self.ids[word[-1]]) for word in ended)
-        return [b"".join(map(self.ids.__getitem__, w)) for w in words]
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        self.clear()
+
+    def clear(self) -> None:
+        self.words, self.starts, self.ids = np.empty(0, np.uint64), np.zeros(1, np.int64), np.empty(0, "<u4")
+
+    def _asked(self, texts: list[str]) -> list[np.ndarray]:
+        found = [e.ids for part in range(0, len(texts), 10_000) for e in self.tokenizer.encode_batch_fast(texts[part : part + 10_000], add_special_tokens=False)]
+        return [np.array(ids, "<u4") for ids in found]
+
+    def _asked_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of words made of letters: asked for in one text, since each ends with a token that closes a word."""
+        found = []
+        for start in range(0, len(words), 1000):
+            part = words[start : start + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            rows = np.split(ids, np.flatnonzero(self.closing[ids]) + 1)
+            found += rows[:-1] if len(rows) == len(part) + 1 else self._asked(part)
+        return found
+
+    def _learn(self, words: np.ndarray, texts: list[str]) -> None:
+        """Add new words; a sign at the end of letters is a token of its own, so that a word is asked for once with all its signs."""
+        signs = [t[-1] if t[-1] in SIGNS and t[:-1].lower().isalpha() else "" for t in texts]
+        bare = [t[:-1] if s else t for t, s in zip(texts, signs)]
+        letters = list({t for t, s in zip(bare, signs) if s or t.lower().isalpha()})
+        ids_of = dict(zip(letters, self._asked_words(letters)))
+        others = list({*SIGNS, *bare}.difference(ids_of))
+        ids_of.update(zip(others, self._asked(others)))
+        found = [x for t, s in zip(bare, signs) for x in ((ids_of[t], ids_of[s]) if s else (ids_of[t],))]
+        lengths = np.fromiter(((len(ids_of[t]) + len(ids_of[s]) if s else len(ids_of[t])) for t, s in zip(bare, signs)), np.int64, len(texts))
+        lengths = np.concatenate([np.diff(self.starts), lengths])
+        words, ids = np.concatenate([self.words, words]), np.concatenate([self.ids, *found])
+        order = np.argsort(words)
+        self.words, self.ids = words[order], ids[gathered((np.cumsum(lengths) - lengths)[order], lengths[order])]
+        self.starts = np.concatenate([[0], np.cumsum(lengths[order])])
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of each text's ids."""
+        words, owner, starts, ends = located_words(texts)
+        whole = np.array([b"<|" in t for t in texts], bool)
+        whole[owner[ends - starts > LONG_WORD]] = True
+        own = ~whole[owner]
+        words, owner, starts, ends = (x[own] for x in (words, owner, starts, ends))
+        words, first, word_of = np.unique(words, return_index=True, return_inverse=True)
+        if len(self.words) > CACHED_WORDS:
+            self.clear()
+        new = ~np.isin(words, self.words, assume_unique=True)
+        if new.any():
+            joined = b"\n".join([*texts, b""])
+            self._learn(words[new], [joined[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        at = np.searchsorted(self.words, words)[word_of]
+        lengths = self.starts[at + 1] - self.starts[at]
+        ids, counts = self.ids[gathered(self.starts[at], lengths)], np.bincount(owner, lengths, len(texts)).astype(np.int64)
+        if whole.any():
+            asked = iter(self._asked([texts[i].decode() for i in np.flatnonzero(whole)]))
+            rows = [next(asked) if w else part for w, part in zip(whole, np.split(ids, np.cumsum(counts)[:-1]))]
+            ids, counts = np.concatenate(rows), np.array(list(map(len, rows)))
+        return ids, counts
+
+
+def gathered(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of runs of the given lengths, one run after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 @functools.lru_cache(2)
@@ -94,7 +147,6 @@ def unpack(sizes: list[int], planes: bytes, n_ids: int) -> np.ndarray:
 def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, bits: bool = False) -> DataFrame:
     """Tokenize (doc_id, text) in ascending order of doc_id and write the blocks; returns the table written."""
     schema = to_arrow_schema(_parse_datatype_string(BLOCKS))
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -114,14 +166,12 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, bits: bool =
                 block, first = block + 1, first + len(ids)
 
         for batch in slices(batches, 4 << 20):
-            ids = [i + end for i in word_encoder(tokenizer_path).encode(texts_of(batch.column("text")))]
-            at = first + len(held)
-            starts = at + np.cumsum([0, *(len(i) // 4 for i in ids)])
+            ids, counts = word_encoder(tokenizer_path).encode([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()])
+            starts = first + len(held) + np.cumsum([0, *(counts + 1)])
             waiting += zip(batch.column("doc_id").to_pylist(), starts.tolist())
-            held = np.concatenate([held, np.frombuffer(b"".join(ids), "<u4")])
+            held = np.concatenate([held, np.insert(ids, np.cumsum(counts), end_id)])
             yield from blocks(False)
         yield from blocks(True)
-        word_encoder(tokenizer_path).ids.clear()  # the worker may go on to other work
 
     order = ["doc_id", "tie"]
     ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("tie")).repartitionByRange(*order).sortWithinPartitions(*order)
