@@ -237,7 +237,10 @@ def _compared(registers: np.ndarray, groups: np.ndarray, most: int | None) -> tu
         alike = (registers[here, None] == registers).mean(2)
         alike[groups[here, None] == groups] = 0
         if most and len(groups) > most:
-            alike[alike < np.partition(alike, -most, axis=1)[:, -most, None]] = 0
+            # near copies tie by the thousand: a hash of both classes, less than a register's worth, picks among them
+            names = groups.astype(np.uint64)
+            chosen = alike + (mixed(mixed(names[here, None]) ^ names) >> np.uint64(11)) * (2.0**-54 / REGISTERS)
+            alike[chosen < np.partition(chosen, -most, axis=1)[:, -most, None]] = 0
         a, b = np.nonzero(alike >= LIKELY)
         left.append(a + start)
         right.append(b)
