@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sources at weights 3, 1, 2 in turn and one and a half times all words; a document comes twice at most."""
     sizes = written(docs.select("doc_id", "source", fairmix.word_count().alias("size")), "document-sizes")
     taken, _ = fairmix.mix(sizes, [3, 1, 2], share=1.5, max_passes=2)
-    copies = taken.groupBy("doc_id").agg(F.max("pass").alias("passes"))
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(0), "passes"))).select(docs.columns)
+    copies = taken.groupBy("doc_id").agg(F.array_repeat(F.lit(True), F.max("pass") + 1).alias("_copies"))
+    return docs.join(copies, "doc_id").select(*docs.columns, F.explode("_copies").alias("_copy")).drop("_copy")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
