@@ -152,6 +152,23 @@ def test_mix_meets_targets_and_repeats(spark):
     assert out.equals(fairmix.mixed_words(rows.repartition(5), [3, 1, 2], 1.5).toPandas().set_index("doc_id").loc[out.doc_id].reset_index())
 
 
+def test_vector_search_with_large_components_and_repeated_rows(spark):
+    rng = np.random.default_rng(7)
+    vectors = [[round(float(x), 2) for x in rng.standard_normal(8)] for _ in range(300)]
+    vectors[3][2], vectors[50][1], vectors[77][2], vectors[100] = 1e8, -3e7, -1e8, [2e11, 1.0]
+    rows = list(enumerate(vectors))
+    whole = [(i, [math.floor(256 * x) for x in v] + [0] * (8 - len(v))) for i, v in rows]
+    table = spark.createDataFrame([*rows, rows[0], rows[50], rows[9]], "vec_id long, embedding array<double>").repartition(4)
+    want = set()
+    for q, v in whole[::50]:
+        best = sorted((-sum(a * b for a, b in zip(v, w)), i) for i, w in whole if i != q)[:5]
+        want |= {(q, n, i, max(min(-s, 2**63 - 1), 1 - 2**63)) for n, (s, i) in enumerate(best, 1)}
+    got = impact.search(table, F.col("vec_id") % 50 == 0).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    endless = spark.createDataFrame([(0, [1e308]), (1, [1.0]), (2, [-1e308])], "vec_id long, embedding array<double>")
+    assert [r.vec_id for r in impact.search(endless, F.col("vec_id") == 0).orderBy("rank").collect()] == [1, 2]
+
+
 def test_vector_search_and_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((400, 16)).round(2)

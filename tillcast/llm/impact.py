@@ -12,18 +12,23 @@ with zeros.  Ties go to the smaller id.  Components times the scale must stay be
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.tables import mapped
+from tillcast.llm.tables import mapped, written
 
 BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 1_024
 LEVELS = 8
+INDEXED = 1 << 24
+WIDEST = 1 << 53
+LONG_LIMIT = (1 << 63) - 1
 PACKED = "block int, ids binary, vectors binary, width int"
 
 
@@ -37,7 +42,7 @@ def packed(rows: DataFrame, blocks: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row(ids: list, vectors: list, block: int) -> pa.RecordBatch:
-            table = np.zeros((len(ids), max(map(len, vectors))), "<i4")
+            table = np.zeros((len(ids), max(map(len, vectors))), "<i8")
             for i, v in enumerate(vectors):
                 table[i, : len(v)] = v
             return pa.RecordBatch.from_pylist([{"block": block, "ids": np.array(ids, "<i8").tobytes(), "vectors": table.tobytes(), "width": table.shape[1]}],
@@ -60,7 +65,37 @@ def packed(rows: DataFrame, blocks: int) -> DataFrame:
 
 
 def unpacked(ids: bytes, vectors: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids, "<i8"), np.frombuffer(vectors, "<i4").reshape(-1, width).astype(np.int64)
+    return np.frombuffer(ids, "<i8"), np.frombuffer(vectors, "<i8").reshape(-1, width)
+
+
+def wide_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products as Python integers: halves of 27 bits, whose products fit 64 bits."""
+    half = np.int64(27)
+    high, low, q_high, q_low = vectors >> half, vectors & ((1 << 27) - 1), query >> half, query & ((1 << 27) - 1)
+    cross = (high @ q_low).astype(object) + (low @ q_high).astype(object)
+    return ((high @ q_high).astype(object) << 54) + (cross << 27) + (low @ q_low).astype(object)
+
+
+class Block:
+    """The vectors of a block: most in an index, those with large components beside it."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors
+        self.large = (np.abs(vectors) >= INDEXED).any(1)
+        self.index = Index(ids[~self.large], vectors[~self.large]) if not self.large.all() else None
+
+    def best(self, query: np.ndarray, k: int, own: int) -> tuple[list[int], list[int]]:
+        """Ids and scores of the k best rows other than the query's own."""
+        found = []
+        alone = np.ones(len(self.ids), bool)
+        if self.index and (np.abs(query) < INDEXED).all():
+            alone = self.large
+            found = list(zip(*(x.tolist() for x in self.index.best(query, k, own))))
+        if alone.any():
+            scores = wide_scores(self.vectors[alone], query).tolist()
+            found += [(i, s) for i, s in zip(self.ids[alone].tolist(), scores) if i != own]
+            found = heapq.nsmallest(k, found, key=lambda hit: (-hit[1], hit[0]))
+        return [i for i, _ in found], [s for _, s in found]
 
 
 class Index:
@@ -115,29 +150,37 @@ class Index:
 
 def search(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
     """The k rows of (vec_id, embedding) with the highest inner product for each row where `is_query` holds."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int"))
-    rows = vectors.where(finite("embedding")).select("vec_id", whole.alias("vector"))
+    def whole(x: Column) -> Column:
+        wide = F.floor(x.cast("double") * scale)
+        return F.when(F.abs(x.cast("double") * scale) < WIDEST, wide).otherwise(F.signum(x.cast("double")) * WIDEST).cast("long")
+
+    rows = vectors.where(finite("embedding")).select("vec_id", F.transform("embedding", whole).alias("vector")).dropDuplicates(["vec_id"])
+    rows = written(rows, "integer-vectors")
     n = rows.count()
-    blocks = n // BLOCK_ROWS + 1
+    # at least a block for each core, if there are rows enough
+    blocks = max(n // BLOCK_ROWS + 1, min(vectors.sparkSession.sparkContext.defaultParallelism, n // BLOCK_QUERIES + 1))
     asked = packed(rows.where(is_query), n // (BLOCK_QUERIES * 50) + 1)
     asked = asked.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("width").alias("query_width"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    met = packed(rows, blocks).join(asked, "block")
+    met = written(packed(rows, blocks), "vector-blocks").join(written(asked, "query-blocks"), "block")
     names = ["query_id", "vec_id", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, block = None, None
         for batch in batches:
             for row in batch.to_pylist():
-                index = Index(*unpacked(row["ids"], row["vectors"], row["width"]))
+                if held != row["ids"]:
+                    held, block = row["ids"], Block(*unpacked(row["ids"], row["vectors"], row["width"]))
                 ids, queries = unpacked(row["query_ids"], row["queries"], row["query_width"])
                 width = min(row["width"], row["query_width"])
                 full = np.zeros((len(ids), row["width"]), np.int64)
                 full[:, :width] = queries[:, :width]
-                for own, query in zip(ids, full):
-                    found, scores = index.best(query, k, own)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), own)), pa.array(found), pa.array(scores)], names)
+                for own, query in zip(ids.tolist(), full):
+                    found, scores = block.best(query, k, own)
+                    yield pa.RecordBatch.from_arrays([pa.array([own] * len(found), pa.int64()), pa.array(found, pa.int64()), pa.array(map(Decimal, scores), pa.decimal128(38, 0))], names)
 
-    # meetings are few and heavy: give each its own task
-    pairs = met.repartition(max(blocks, 2), "block")
-    best = mapped(pairs, run, "query_id long, vec_id long, score long")
+    # a range of one block for each task
+    pairs = met.repartitionByRange(blocks, "block").sortWithinPartitions("block", "ids")
+    best = mapped(pairs, run, "query_id long, vec_id long, score decimal(38,0)")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    score = F.least(F.greatest("score", F.lit(-LONG_LIMIT)), F.lit(LONG_LIMIT)).cast("long")
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score.alias("score"))
