@@ -131,7 +131,11 @@ def test_ngram_scores_back_off_for_each_token(spark):
             for seen, before in [(two, one), (three, two)][: i]:
                 context = tuple(ws[i - (1 if before is one else 2) : i])
                 more = 1 + before[context] ** ngrams.GROWTH
-                p = (seen[*context, ws[i]] + more * p) / (before[context] + more)
+                own = np.array([seen[*context, ws[i]] / (before[context] + more)])
+                if before is two and own[0] > 0:  # stored as codes
+                    own, exact = ngrams.decoded(ngrams.coded(own)), own
+                    assert own[0] == pytest.approx(exact[0], rel=0.00025)
+                p = own[0] + more / (before[context] + more) * p
             score += math.log10(p)
         assert found[d] == pytest.approx(score)
 
