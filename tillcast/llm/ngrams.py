@@ -42,11 +42,11 @@ ROOT = np.uint64(0x14057B7EF767814F)
 LAST, ALONE = 0, 1  # in place of a successor: the text ends, or the sequence is a single word
 GROWTH = 0.8
 CODES_PER_E = 2048  # codes for each factor of e between probabilities
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 HASHED_BYTES = 512 << 10  # hashing takes some thirty bytes for each letter
-SLICES_PER_SHARD = 2
+SLICES_PER_SHARD = 4
 SHARDS_PER_TASK = 8
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 PACKED = "batch long, documents binary"
 SENT = "shard int, batch long, firsts binary, kinds binary, successors binary, times binary"
 COUNTED = "batch long, shard int, firsts binary, sequences binary, train_tokens long, train_words long"
@@ -291,7 +291,7 @@ def _scores(docs: DataFrame, held_out: Column) -> DataFrame:
     # several shards a task even out what the hash deals to each
     shards = max(SHARDS_PER_TASK * partitions, n_slices // SLICES_PER_SHARD)
     sent = mapped(packed, _sent(shards), SENT).repartition(max(partitions, shards // SHARDS_PER_TASK), "shard").sortWithinPartitions("shard", "batch")
-    counted = written(mapped(sent, _looked_up, COUNTED), "ngram-counts")
+    counted = written(mapped(sent, _looked_up, COUNTED), "ngram-counts", codec="zstd")
     total = counted.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)).alias("n"), F.coalesce(F.sum("train_words"), F.lit(0)).alias("v")).first()
     both = packed.withColumn("shard", F.lit(-1)).unionByName(counted.drop("train_tokens", "train_words"), allowMissingColumns=True)
     by_slice = both.repartition(max(partitions, n_slices // SLICES_PER_TASK), "batch").sortWithinPartitions("batch", "shard")
