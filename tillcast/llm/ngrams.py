@@ -42,11 +42,12 @@ ROOT = np.uint64(0x14057B7EF767814F)
 LAST, ALONE = 0, 1  # in place of a successor: the text ends, or the sequence is a single word
 GROWTH = 0.8
 CODES_PER_E = 2048  # codes for each factor of e between probabilities
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 HASHED_BYTES = 512 << 10  # hashing takes some thirty bytes for each letter
-SLICES_PER_SHARD = 4
+SLICES_PER_SHARD = 2
 SHARDS_PER_TASK = 8
-SLICES_PER_TASK = 8
+SLICES_PER_TASK = 4
+PASSES = 2  # the sequences are sent in two parts, so that only one part is on disk at a time
 PACKED = "batch long, documents binary"
 SENT = "shard int, batch long, firsts binary, kinds binary, successors binary, times binary"
 COUNTED = "batch long, shard int, firsts binary, sequences binary, train_tokens long, train_words long"
@@ -178,12 +179,24 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of about SLICE_BYTES from smaller and larger ones."""
+    held: list[pa.RecordBatch] = []
+    for batch in slices(batches, SLICE_BYTES):
+        if held and sum(b.nbytes for b in held) + batch.nbytes > SLICE_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of documents, each compressed into one value."""
     from pyspark import TaskContext
 
     name = TaskContext.get().partitionId() << 32
-    for batch in slices(batches, SLICE_BYTES):
+    for batch in _gathered(batches):
         name += 1
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
@@ -197,7 +210,8 @@ def _unpacked(documents: bytes) -> tuple[pa.Array, np.ndarray, Sequences]:
     return batch.column("doc_id"), batch.column("held_out").to_numpy() == 1, Sequences(batch.column("text").cast(pa.binary()).to_pylist())
 
 
-def _sent(shards: int):
+def _sent(shards: int, part: int):
+    """Sequences of each slice for every shard of one part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             _, held_out, found = _unpacked(row["documents"])
@@ -209,7 +223,7 @@ def _sent(shards: int):
             # neighbouring hashes share their first bits, so their differences compress better
             rows = [{"shard": s, "batch": row["batch"], "firsts": planes(np.diff(found.firsts[a:b], prepend=np.uint64(0))), "kinds": planes(found.kinds[a:b]),
                      "successors": planes(found.successors[x:y]), "times": planes(times[x:y])}
-                    for s, (a, b, x, y) in enumerate(zip(cuts, cuts[1:], places, places[1:])) if b > a]
+                    for s, (a, b, x, y) in enumerate(zip(cuts, cuts[1:], places, places[1:])) if b > a and s * PASSES // shards == part]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int32()), ("batch", pa.int64()), *((c, pa.binary()) for c in ("firsts", "kinds", "successors", "times"))]))
 
     return run
@@ -267,20 +281,22 @@ def _scored(train_tokens: int, train_words: int):
 
 
 @contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Rows here hold megabytes, so tasks exchange few of them with Python at a time."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(SLICE_BYTES))
+def _settings(spark: SparkSession) -> Iterator[None]:
+    """Exchange few rows with Python at a time, as rows here hold megabytes, and drop shuffled data once a table is written."""
+    own = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES), "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    before = {name: spark.conf.get(name) for name in own}
     try:
+        for name, value in own.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from the documents where `held_out` is false or null, and score all."""
-    with _small_batches(docs.sparkSession):
+    with _settings(docs.sparkSession):
         return _scores(docs, held_out)
 
 
@@ -290,8 +306,11 @@ def _scores(docs: DataFrame, held_out: Column) -> DataFrame:
     n_slices, partitions = packed.count(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # several shards a task even out what the hash deals to each
     shards = max(SHARDS_PER_TASK * partitions, n_slices // SLICES_PER_SHARD)
-    sent = mapped(packed, _sent(shards), SENT).repartition(max(partitions, shards // SHARDS_PER_TASK), "shard").sortWithinPartitions("shard", "batch")
-    counted = written(mapped(sent, _looked_up, COUNTED), "ngram-counts", codec="zstd")
+    counted = None
+    for part in range(PASSES):
+        sent = mapped(packed, _sent(shards, part), SENT).repartition(max(partitions, shards // SHARDS_PER_TASK // PASSES), "shard")
+        found = written(mapped(sent.sortWithinPartitions("shard", "batch"), _looked_up, COUNTED), "ngram-counts", codec="zstd")
+        counted = found if counted is None else counted.unionByName(found)
     total = counted.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)).alias("n"), F.coalesce(F.sum("train_words"), F.lit(0)).alias("v")).first()
     both = packed.withColumn("shard", F.lit(-1)).unionByName(counted.drop("train_tokens", "train_words"), allowMissingColumns=True)
     by_slice = both.repartition(max(partitions, n_slices // SLICES_PER_TASK), "batch").sortWithinPartitions("batch", "shard")
