@@ -73,8 +73,8 @@ def mix(docs: DataFrame, weights: list[float], share: float, max_passes: int = 2
     queued = _running(shuffled, ["source_no"], "place", ranges, ["draw", "doc_id", "size"], "size", "served")
     passes = queued.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
     timed = passes.withColumn("finish", (F.col("served") + F.col("pass") * F.col("source_size")) / F.col("target"))
-    # every source reaches its target at time 1; the next document of each may still fit the budget
-    line = _running(timed.withColumn("place", F.col("finish") / 2).withColumn("all", F.lit(0)), ["all"], "place", ranges,
+    # finish times have no upper limit, and late ones must not share one range
+    line = _running(timed.withColumn("place", F.col("finish") / (1 + F.col("finish"))).withColumn("all", F.lit(0)), ["all"], "place", ranges,
                     ["finish", "source_no", "pass", "draw", "doc_id"], "size", "position")
     budget = targets.agg(F.sum("target").alias("budget"))
     taken = line.crossJoin(F.broadcast(budget)).where("position <= budget")  # the budget is one row
