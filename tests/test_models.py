@@ -327,3 +327,16 @@ def test_non_seasonal_fits_are_the_traced_winners(spark, sf_small):
         assert (m.p, m.d, m.q, m.intercept) == (b.p, b.d, b.q, b.intercept)
         assert (m.seasonal_p, m.seasonal_d, m.seasonal_q) == (0, 0, 0)
         assert math.isclose(m.aic, b.aic, rel_tol=1e-12)
+
+
+def test_order_search_ends_only_where_no_neighbour_is_better():
+    rng = np.random.default_rng(3)
+    y = np.cumsum(rng.normal(size=60)) + 5 * np.sin(np.arange(60) * np.pi / 6)
+    best, trace = A.auto_arima(y, seasonal=True, m=12)
+    tried = {t[1:8]: t[8] for t in trace}
+    o = best.order
+    for p, q, sp, sq in [(1, 0, 0, 0), (-1, 0, 0, 0), (0, 1, 0, 0), (0, -1, 0, 0), (0, 0, 1, 0), (0, 0, -1, 0), (0, 0, 0, 1), (0, 0, 0, -1)]:
+        near = o.p + p, o.d, o.q + q, o.P + sp, o.D, o.Q + sq, o.intercept
+        within = near[0] <= A.MAX_P and near[2] <= A.MAX_Q and near[3] <= A.MAX_SP and near[5] <= A.MAX_SQ
+        if min(near[:6]) >= 0 and within and near[0] + near[2] + near[3] + near[5] <= A.MAX_ORDER:
+            assert near in tried and (tried[near] is None or tried[near] >= best.aic - 1e-9)

@@ -212,9 +212,8 @@ def _neighbours(o: Order, seasonal: bool, allow_intercept: bool):
         yield Order(o.p, o.d, o.q, o.P, o.D, o.Q, o.m, not o.intercept)
 
 
-def auto_arima(y, seasonal: bool = False, m: int = 1, d: int | None = None, D: int | None = None,
-               max_fits: int = 100):
-    """Stepwise order search.  Returns ``(best_fit or None, trace)``; trace rows are
+def auto_arima(y, seasonal: bool = False, m: int = 1, d: int | None = None, D: int | None = None):
+    """Stepwise order search, until no neighbour of the best order has a lower AIC.  Returns ``(best_fit or None, trace)``; trace rows are
     ``(order_label, p, d, q, P, D, Q, intercept, aic, status)`` in the order tried."""
     y = np.asarray(y, dtype=float)
     seasonal = seasonal and m > 1
@@ -238,7 +237,7 @@ def auto_arima(y, seasonal: bool = False, m: int = 1, d: int | None = None, D: i
 
     def consider(o: Order):
         nonlocal best
-        if o in tried or len(tried) >= max_fits:
+        if o in tried:
             return False
         try:
             f = fit(y, o)
