@@ -5,6 +5,8 @@ All texts, numbers and conversations here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 import os
 import random
@@ -245,6 +247,37 @@ def test_chat_layouts_give_the_same_turns_and_read_back(spark):
     assert row["loss_text"] == nasty
 
 
+def test_chat_layouts_keep_system_texts_and_reject_what_they_do_not_know(spark):
+    # made-up records
+    known = [
+        '{"system": "be kind", "prompt": "hi", "response": "yo"}', '{"system_prompt": "be kind", "question": "hi", "answer": "yo", "id": "x7"}',
+        '{"system": "be kind", "messages": [{"role": "user", "content": "hi", "weight": 0.5}, {"role": "assistant", "content": "yo"}], "a b": null}',
+        '{"system": "be kind", "instruction": "hi", "input": "", "output": "yo", "score": 3, "checked": true}']
+    unknown = ['{"prompt": "hi", "response": "yo", "afterthought": "wait"}', '{"messages": [{"role": "user", "content": [{"text": "hi"}]}]}',
+               '{"prompt": "hi", "response": "yo", "more": {"text": "a"}}', '{"messages": []}', '["hi"]', "{}", '{"prompt": "hi", "response": "yo", "c: BIGINT, ": "a"}', None]
+    records = spark.createDataFrame(list(enumerate(known + unknown)), "conv_id long, json string").select("conv_id", F.parse_json("json").alias("record"))
+    back = {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in chat.read_back(chat.formatted(chat.turns(records))).collect()}
+    assert all(back[i] == [("system", "be kind"), ("user", "hi"), ("assistant", "yo")] for i in range(len(known)))
+    assert all(back[i] == [] for i in range(len(known), len(back)))
+    left = {r["conv_id"]: r["record"] for r in chat.rejected(records).collect()}
+    assert {i: t and json.loads(t) for i, t in left.items()} == {i: t and json.loads(t) for i, t in enumerate(known + unknown) if i >= len(known)}
+
+
+def test_formatted_chats_equal_plain_ones(spark):
+    # made-up turns
+    rng = random.Random(8)
+    parts = ["<turn", "</turn", ">", "\\", "\n", "user", " ", "é", "🙂", "</turn>\n"]
+    chats = {c: [(t, rng.choice(["user", "assistant"]), rng.choice([None, "".join(rng.choices(parts, k=rng.randint(0, 12)))])) for t in range(rng.randint(1, 6))] for c in range(200)}
+    rows = spark.createDataFrame([(c, *t) for c, said in chats.items() for t in said], "conv_id long, turn int, role string, text string")
+    found = {r["conv_id"]: r for r in chat.digests(rows).collect()}
+    assert len(found) == len(chats)
+    for c, said in chats.items():
+        answers = "".join(text or "" for _, role, text in said if role == "assistant")
+        whole = "".join(f"{role}\n{text or ''}\n" for _, role, text in said)
+        want = (len(said), hashlib.sha256(whole.encode()).hexdigest(), len(answers), hashlib.sha256(answers.encode()).hexdigest())
+        assert tuple(found[c])[1:5] == want
+
+
 def test_toxicity_on_documents_not_trained_on(spark, docs):
     rng = random.Random(4)
     texts = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=60)) + (" vile" * (i % 5 == 0)) for i in range(1000)]
