@@ -212,6 +212,23 @@ def test_groups_of_copies_just_above_the_threshold_are_linked(spark, monkeypatch
     assert _links(spark, vectors) == [(23, i % 480 // 12 * 12) for i in range(960)]
 
 
+def test_lists_full_of_links_grow(spark):
+    # one vector with 20 links, one with 3: (vector, neighbour, cosine)
+    pairs = [(1, 100 + i, 0.99 - i / 1000) for i in range(20)] + [(1, 200 + i, 0.5 - i / 1000) for i in range(20)]
+    pairs += [(2, 300 + i, 0.99) for i in range(3)] + [(2, 400 + i, 0.5 - i / 1000) for i in range(20)]
+    found = spark.createDataFrame(pairs, "a long, b long, cosine double")
+    group = spark.createDataFrame([(b, a) for a, b, _ in pairs] + [(1, 1), (2, 2)], "node long, component long")
+    for longest, want in (16, 16), (32, 21):
+        lists = nndescent._best(found, group, 0.93, longest).collect()
+        assert [sum(r["a"] == v for r in lists) for v in (1, 2)] == [want, nndescent.LIST]
+    close = np.random.default_rng(1).standard_normal(8) + np.random.default_rng(2).standard_normal((30, 8)) * 0.001
+    rows = [(0, i, i, (v / np.linalg.norm(v)).tobytes()) for i, v in enumerate(close)]
+    members = spark.createDataFrame(rows, "key long, vec_id long, component long, vector binary")
+    for longest in 8, 16, 64:
+        seen = nndescent.compared(members, 0.93, longest).where("not linked").distinct().groupBy("a").count().collect()
+        assert len(seen) == 30 and all(r["count"] >= min(longest, 29) for r in seen)
+
+
 def test_a_chain_of_links_is_one_component(spark):
     # in order of angles the ids are 0, 2, 3, 1: the middle link joins two vectors that each have a smaller partner
     angles = np.radians([0, 60, 20, 40])

@@ -3,8 +3,10 @@
 Each vector keeps a list of its nearest neighbours among those of its label.  The lists start from groups
 that random hyperplanes cut out, and improve by comparing the neighbours of a vector with each other: a
 neighbour's neighbour is likely a neighbour.  Vectors found at or above the threshold form a group, and each
-task links all members it sees of one.  A list full of copies would hide what lies behind them, so each list
-also holds the best neighbour in each of the nearest other groups.  Exact copies take part as one vector.
+task links all members it sees of one.  A list full of links would hide what lies behind them: such a list may
+grow to twice its length in each round, until it holds a neighbour below the threshold.  As a large group can
+outgrow any list, each list also holds the best neighbour in each of the nearest other groups.  Exact copies take
+part as one vector.
 
 An audit compares one vector of some groups, and some vectors without a link, with all others.  While too many
 of them have links to other groups, further rounds follow, each with new hyperplanes; every pair at the threshold
@@ -79,8 +81,11 @@ def _smallest_reached(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
         rank = least
 
 
-def compared(members: DataFrame, threshold: float, most: int = GROUP) -> DataFrame:
-    """Compare the members (key, vec_id, component, vector) of each key with each other: best neighbours and links."""
+def compared(members: DataFrame, threshold: float, longest: int, most: int = GROUP) -> DataFrame:
+    """Compare the members (key, vec_id, component, vector) of each key with each other: best neighbours and links.
+
+    A vector whose best neighbours are all links gets up to `longest` of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, comps, vectors in _groups(batches, most):
@@ -94,6 +99,11 @@ def compared(members: DataFrame, threshold: float, most: int = GROUP) -> DataFra
             has = np.flatnonzero(to != every)
             best = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
             a, b = [np.repeat(every, near)], [best.ravel()]
+            more = min(longest, len(ids) - 1)
+            full = np.flatnonzero(np.take_along_axis(linked, best, 1).all(1)) if more > near else every[:0]
+            if len(full):
+                a.append(np.repeat(full, more - near))
+                b.append(np.argpartition(-cosines[full], (near - 1, more - 1), axis=1)[:, near:more].ravel())
             kinds, comps = np.unique(comps, return_inverse=True)
             if len(kinds) < len(ids):
                 others = np.where(comps[:, None] == comps, -2, cosines)
@@ -131,8 +141,11 @@ def _cut_out(vectors: DataFrame, n: int, seed: int) -> DataFrame:
     return placed.join(sizes, "side").select(F.xxhash64("side", part).alias("key"), "vec_id", "component", "vector")
 
 
-def _best(found: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each vector's list: its best neighbours so far, and the best one in each of the nearest other groups."""
+def _best(found: DataFrame, groups: DataFrame, threshold: float, longest: int) -> DataFrame:
+    """Each vector's list: its best neighbours so far, and the best one in each of the nearest other groups.
+
+    A list full of links goes on to its first neighbour below the threshold, or to `longest` neighbours.
+    """
     pairs = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
     for end in "a", "b":
         pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
@@ -140,7 +153,9 @@ def _best(found: DataFrame, groups: DataFrame) -> DataFrame:
     nearest = Window.partitionBy("a").orderBy(*order)
     ranked = pairs.withColumn("first", (F.row_number().over(Window.partitionBy("a", "group_b").orderBy(*order)) == 1) & (F.col("group_a") != F.col("group_b")))
     ranked = ranked.withColumn("n", F.row_number().over(nearest)).withColumn("nth", F.sum(F.col("first").cast("int")).over(nearest.rowsBetween(Window.unboundedPreceding, 0)))
-    return ranked.where((F.col("n") <= LIST) | F.col("first") & (F.col("nth") <= LIST)).select("a", "b", "cosine")
+    ranked = ranked.withColumn("behind_link", F.lag("cosine").over(nearest) >= threshold)
+    listed = (F.col("n") <= LIST) | F.col("behind_link") & (F.col("n") <= longest)
+    return ranked.where(listed | F.col("first") & (F.col("nth") <= LIST)).select("a", "b", "cosine")
 
 
 def _missed(vectors: DataFrame, threshold: float, seed: int) -> tuple[float, list[tuple[int, int]]]:
@@ -213,16 +228,16 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.93, least_rounds: int
     def grouped(groups: DataFrame) -> DataFrame:
         return vectors.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").withColumn("component", F.coalesce("component", "vec_id"))
 
-    found = written(compared(_cut_out(vectors.withColumn("component", F.col("vec_id")), n, 0), threshold), "neighbours")
+    found = written(compared(_cut_out(vectors.withColumn("component", F.col("vec_id")), n, 0), threshold, 2 * LIST), "neighbours")
     links = found.where("linked").select("a", "b")
     groups = components(links)
     for turn in count(1):
-        lists = written(_best(found.where("not linked"), groups), "neighbour-lists")
+        lists = written(_best(found.where("not linked"), groups, threshold, LIST << turn), "neighbour-lists")
         pairs = lists.select(F.col("a").alias("key"), F.col("b").alias("vec_id")).union(lists.select("b", "a")).union(lists.select("a", "a")).distinct()
         members = pairs.join(grouped(groups), "vec_id").select("key", "vec_id", "component", "vector")
         if turn > 1:
             members = members.union(_cut_out(grouped(groups), n, turn))
-        found = written(compared(members, threshold).union(lists.withColumn("linked", F.lit(False))), "neighbours")
+        found = written(compared(members, threshold, LIST << turn + 1).union(lists.withColumn("linked", F.lit(False))), "neighbours")
         links = links.union(found.where("linked").select("a", "b"))
         groups = components(links)
         share, missed = _missed(grouped(groups), threshold, turn)
