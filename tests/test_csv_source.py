@@ -52,6 +52,26 @@ def test_multi_line_fields_need_multi_line_reads(spark):
     assert sorted_rows(got.collect()) == sorted_rows(ROWS + [MULTILINE_ROW])
 
 
+def test_multi_line_files_with_strict_quotes_are_split_across_tasks(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-split-"), "orders.csv")
+    # made-up texts: line breaks of both kinds, quotes, blank lines, and records longer than a block
+    texts = ["plain", 'one\n"two", 2\n\n3', '"', "a\r\nb", None, "\n".join(f'line "{i}"' for i in range(30))]
+    rows = [(f"a{i}", texts[i % 6], i, dt.datetime(2017, 1, 2, 10, 30, i)) for i in range(36)]
+    write_csv(spark, rows, folder, parts=2)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for block in ("250b", "500b", size):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+            got = csvsrc.read_csv(spark, folder, SCHEMA, multi_line=True, strict_quotes=True)
+            assert got.schema == SCHEMA
+            assert sorted_rows(got.collect()) == sorted_rows(rows)
+            assert got.count() == len(rows)
+            if block == "500b":
+                assert got.rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_null_tokens_read_as_null(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="csv-null-"), "orders.csv")
     write_csv(spark, [("a1", "NA", 1, None), ("a2", "kept", 2, None)], folder)
