@@ -340,3 +340,13 @@ def test_sketches_let_no_pair_at_the_threshold_go(spark):
     first = np.arange(0, len(rows), 2)
     assert bagminhash._close(table, first, first + 1).all()
     assert not bagminhash._close(table, first, np.roll(first, -1)).any()
+
+
+def test_words_in_use_outlast_a_full_cache(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 4)
+    coder, learned = bpe.ByteBpe(BYTE_BPE), []
+    learn = coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda chunks: (learned.append(set(chunks)), learn(chunks)))
+    coder.encode(["one two three"])
+    assert coder.encode(["one four, five"]) == bpe.ByteBpe(BYTE_BPE).encode(["one four, five"])
+    assert learned == [{"one", " two", " three"}, {" four,", " five"}]

@@ -69,7 +69,7 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
-        self.words: dict[str, bytes] = {}  # ids of the chunks seen so far; emptied when full
+        self.words: dict[str, bytes] = {}  # ids of the chunks seen so far; when full, only those in use stay
         pairs = np.array([(vocab[a] << 32) | vocab[b] for a, b in merges], np.int64)
         order = np.argsort(pairs)
         # the last entry answers for pairs that do not merge
@@ -130,29 +130,27 @@ class ByteBpe:
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode chunks that are not known yet."""
-        pieces_of = {c: pieces(c) for c in chunks}
-        by_length: dict[int, list[tuple[str, bytes]]] = {}
-        every = set().union(*pieces_of.values())
+        whole = {c for c in chunks if c.lstrip(" ").isalpha()}  # most chunks are one piece
+        pieces_of = {c: pieces(c) for c in chunks - whole}
+        every = whole.union(*pieces_of.values())
+        by_length: dict[int, list[str]] = {}
         for piece in every.difference(self.words):
-            raw = piece.encode()
-            by_length.setdefault(len(raw), []).append((piece, raw))
+            by_length.setdefault(len(piece.encode()), []).append(piece)
         ids = {piece: self.words[piece] for piece in every.intersection(self.words)}
         for length, group in by_length.items():
-            parts = self.byte_ids[np.frombuffer(b"".join(raw for _, raw in group), np.uint8)].reshape(-1, length)
-            if length <= LONG_WORD:
-                ids.update(zip((piece for piece, _ in group), self._merge_short(parts)))
-            else:
-                ids.update((piece, self._merge_long(row)) for (piece, _), row in zip(group, parts.tolist()))
-        self.words.update((c, ids[p[0]] if len(p) == 1 else b"".join([ids[x] for x in p])) for c, p in pieces_of.items())
+            parts = self.byte_ids[np.frombuffer("".join(group).encode(), np.uint8)].reshape(-1, length)
+            ids.update(zip(group, self._merge_short(parts) if length <= LONG_WORD else map(self._merge_long, parts.tolist())))
+        self.words.update(zip(whole, map(ids.__getitem__, whole)))
+        self.words.update((c, b"".join(map(ids.__getitem__, p))) for c, p in pieces_of.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
         split = self.special_pattern.split if self.special_pattern else lambda text: [text]
         chunks = [[c for i, part in enumerate(split(t)) for c in ([part] if i % 2 else CHUNKS.findall(part))] if self._has_special(t) else CHUNKS.findall(t) for t in texts]
-        new = set().union(*chunks).difference(self.words)
+        used = set().union(*chunks)
+        new = used.difference(self.words)
         if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = set().union(*chunks)
+            self.words = {c: self.words[c] for c in used.intersection(self.words)}
         self._learn(new.difference(self.special))
         self.words.update((token, np.array([i], "<u4").tobytes()) for token, i in self.special.items())
         return [b"".join(map(self.words.__getitem__, c)) for c in chunks]
