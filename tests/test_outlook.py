@@ -12,7 +12,7 @@ from tillcast.operators.regression import least_squares
 from tillcast.operators.windows import minmax_scale, scaling_bounds
 from tillcast.plans import diagnostics, facts as fx, outlook, weekly
 
-from .shop import line, order, payment, product, tables
+from .shop import line, order, payment, product, tables, weather_body
 
 MONDAY = dt.date(2017, 1, 2)
 
@@ -195,3 +195,23 @@ def test_reconciliation_adds_up(spark, odd_dir):
     assert sum(r.amount for r in rows) == paid
     weeks = {r.week_end: r.payment_value for r in jobs.weekly_revenue(spark, odd_dir).collect() if r.payment_value}
     assert {r.week_end: float(r.amount) for r in rows if r.cause == "counted" and r.amount} == pytest.approx(weeks)
+
+
+def test_training_set_builds_the_facts_once(spark, tmp_path):
+    days = [MONDAY + dt.timedelta(days=i) for i in range(40)]
+    weather = weather_body([(d, 20.0, 10.0, 0.0) for d in days])
+    # made-up orders: one a day paying 1 to 40, each exported twice, and a large one a day that lacks its payment value or item
+    t = tables(spark, purchases=[order(f"{k}{i}", f"{d} 10:00:00") for i, d in enumerate(days) for k in ("a", "a", "b", "c")],
+               lines=[line(f"{k}{i}", 1, "p1", 900) for i in range(40) for k in ("a", "b")],
+               payments=[payment(f"{k}{i}", 1, v) for i in range(40) for k, v in (("a", i + 1), ("a", i + 1), ("b", None), ("c", 900))],
+               products=[product("p1", "c_art")], names=[("c_art", "art"), ("c_art", "art")],
+               responses=[("weather", 2017, 200, dt.datetime(2019, 1, 1), weather)], calendar=[(str(MONDAY), "Made-up Day")])
+    for name, df in t.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = jobs.leak_free_training_set(spark, str(tmp_path))
+    assert not [f for f in got.inputFiles() if str(tmp_path) in f]
+    rows = sorted(got.collect(), key=lambda r: r.date)
+    assert [(r.date, r.split) for r in rows] == [(d, "train" if i < 8 else "test") for i, d in enumerate(days[30:])]
+    assert {(r.category_combined, r.lo, r.hi) for r in rows} == {("arts", 1.0, 38.0)}
+    assert np.allclose([r.y for r in rows], [i / 37 for i in range(30, 40)])
+    assert rows[0].x[0] == [1.0, 1.0, 20.0, 10.0, 0.0] and {len(r.x) for r in rows} == {30}
